@@ -358,34 +358,62 @@ def empty_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], specs.SPECS[table].schema)
 
 
-def build_all(src: DataFrame, as_of=None, passwords: Mapping[str, str] | None = None,
-              stage: bool = True) -> Migration:
-    """Builds all sixteen tables in dependency order; six operational tables stay empty.
+class MigrationBuilder:
+    """Builds the migrated tables on demand, each at most once, in dependency order.
 
-    With ``stage`` every table is written once to the checkpoint area, so the
-    checks and the final write read it instead of recomputing the plan, and
-    an ambiguous lookup fails here, before anything is written.
+    With ``stage`` every built table is written once to the checkpoint area,
+    so later steps read it instead of recomputing its plan, and an ambiguous
+    lookup fails while building, before anything is written.
     """
-    from relata.session import materialize
 
-    spark = src.sparkSession
-    keep = (lambda df, name: materialize(df, name)) if stage else (lambda df, name: df)
-    features, roles, grants = build_access(spark)
-    users = keep(build_users(src, roles, as_of, passwords), "Usuario")
-    addresses = keep(build_addresses(src), "Domicilio")
-    categories = keep(build_categories(src), "Rubro")
-    tables = {
-        "Funcionalidad": features,
-        "Rol": roles,
-        "FuncionalidadRol": grants,
-        "Usuario": users,
-        "Domicilio": addresses,
-        "Cliente": keep(build_clients(src, users, addresses, as_of), "Cliente"),
-        "Empresa": keep(build_companies(src, users, addresses), "Empresa"),
-        "Visibilidad": keep(build_tiers(src), "Visibilidad"),
-        "Rubro": categories,
-        "Publicacion": keep(build_listings(src, users, categories), "Publicacion"),
-    }
-    for name in specs.OPERATIONAL_TABLES:
-        tables[name] = empty_table(spark, name)
-    return Migration({name: tables[name] for name in (s.name for s in specs.TABLES)})
+    def __init__(self, src: DataFrame, as_of=None, passwords: Mapping[str, str] | None = None,
+                 stage: bool = True):
+        self.src = src
+        self.spark = src.sparkSession
+        self.as_of = as_of
+        self.passwords = passwords
+        self.stage = stage
+        self._built: dict[str, DataFrame] = {}
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        from relata.session import materialize
+
+        return materialize(df, name) if self.stage else df
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._build(name)
+        return self._built[name]
+
+    def _build(self, name: str) -> DataFrame:
+        src, spark = self.src, self.spark
+        if name in ("Funcionalidad", "Rol", "FuncionalidadRol"):
+            features, roles, grants = build_access(spark)
+            self._built.update({"Funcionalidad": features, "Rol": roles, "FuncionalidadRol": grants})
+            return self._built[name]
+        if name == "Usuario":
+            return self._keep(name, build_users(src, self["Rol"], self.as_of, self.passwords))
+        if name == "Domicilio":
+            return self._keep(name, build_addresses(src))
+        if name == "Rubro":
+            return self._keep(name, build_categories(src))
+        if name == "Visibilidad":
+            return self._keep(name, build_tiers(src))
+        if name == "Cliente":
+            return self._keep(name, build_clients(src, self["Usuario"], self["Domicilio"], self.as_of))
+        if name == "Empresa":
+            return self._keep(name, build_companies(src, self["Usuario"], self["Domicilio"]))
+        if name == "Publicacion":
+            return self._keep(name, build_listings(src, self["Usuario"], self["Rubro"]))
+        if name in specs.OPERATIONAL_TABLES:
+            return empty_table(spark, name)
+        raise KeyError(name)
+
+    def all(self) -> Migration:
+        return Migration({s.name: self[s.name] for s in specs.TABLES})
+
+
+def build_all(src: DataFrame, as_of=None, passwords: Mapping[str, str] | None = None,
+              stage: bool = True) -> Migration:
+    """Builds all sixteen tables in dependency order; six operational tables stay empty."""
+    return MigrationBuilder(src, as_of, passwords, stage).all()
