@@ -46,7 +46,7 @@ def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, column: str, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL reference finds no parent id."""
-    ids = parent.select(F.col(parent_column).alias("_pid")).where(F.col("_pid").isNotNull()).distinct()
+    ids = parent.select(F.col(parent_column).alias("_pid"))
     return child.where(F.col(column).isNotNull()).join(ids, F.col(column) == F.col("_pid"), "left_anti")
 
 
@@ -94,13 +94,12 @@ def row_flags(df: DataFrame, spec, parents: Mapping[str, DataFrame] | None = Non
     repeated = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_pk_n")).where(F.col("_pk_n") > 1).withColumn("_pk_rep", F.lit(True))
     flagged = keyed.join(repeated.select(*names, "_pk_rep"), names, "left")
     bad = bad | F.coalesce(F.col("_pk_rep"), F.lit(False))
-    for i, ref in enumerate(spec.references):
+    for ref in spec.references:
         parent = parents.get(ref.parent)
         if parent is None:
             continue
-        ids = parent.select(F.col(ref.parent_column).alias(f"_fk{i}")).where(F.col(f"_fk{i}").isNotNull()) \
-            .distinct().withColumn(f"_fk_ok{i}", F.lit(True))
-        flagged = flagged.join(ids, F.col(ref.column) == F.col(f"_fk{i}"), "left").drop(f"_fk{i}")
-        bad = bad | (F.col(ref.column).isNotNull() & F.col(f"_fk_ok{i}").isNull())
-    drop = names + ["_pk_rep"] + [f"_fk_ok{i}" for i in range(len(spec.references))]
-    return flagged.withColumn("_bad", bad).drop(*[d for d in drop if d in flagged.columns])
+        # An EXISTS subquery plans as an existence join: no distinct on the
+        # parent ids and no multiplication of child rows.
+        found = parent.where(F.col(ref.parent_column) == F.col(ref.column).outer()).exists()
+        bad = bad | (F.col(ref.column).isNotNull() & ~found)
+    return flagged.withColumn("_bad", bad).drop(*[d for d in [*names, "_pk_rep"] if d in flagged.columns])

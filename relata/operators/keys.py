@@ -8,18 +8,18 @@ here are assigned in a distributed way:
 2. tag every row with its partition and position (one 64-bit id);
 3. write the result to the shared checkpoint area, because sampled range
    bounds may move if the plan were evaluated twice;
-4. count rows per partition (one row per partition), turn the counts into
-   running offsets, and add each row's offset and position.
+4. count rows per partition, turn the counts into running offsets, and add
+   each row's offset and position.
 
-Only the per-partition counts are broadcast; their size is bounded by the
-number of partitions, not by the data.
+Only the per-partition counts reach the driver, as a literal array of
+offsets; their size is bounded by the number of partitions, not by the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relata.session import materialize
@@ -38,20 +38,18 @@ def assign_keys(df: DataFrame, order_by: Sequence[Column], out: str, start: int
     )
     ranged = materialize(ranged, name)
     part = F.shiftright(F.col("_key_pos"), _POSITION_BITS)
-    counts = ranged.groupBy(part.alias("_key_part")).agg(F.count(F.lit(1)).alias("_key_n"))
-    # One row per partition: the window below sees only as many rows as there are partitions.
-    offsets = counts.select(
-        "_key_part",
-        F.coalesce(
-            F.sum("_key_n").over(Window.orderBy("_key_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_key_offset"),
-    )
+    # One row per partition reaches the driver: the row count of each range.
+    counts = {int(r[0]): int(r[1]) for r in
+              ranged.groupBy(part.alias("p")).agg(F.count(F.lit(1))).collect()}
+    offsets, running = [], 0
+    for p in range(max(counts) + 1 if counts else 0):
+        offsets.append(running)
+        running += counts.get(p, 0)
     position = F.col("_key_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    keyed = ranged.join(F.broadcast(offsets), part == F.col("_key_part"))
-    return keyed.withColumn(out, (F.col("_key_offset") + position + F.lit(start)).cast("bigint")).drop(
-        "_key_pos", "_key_part", "_key_offset"
-    )
+    if not offsets:
+        return ranged.withColumn(out, F.lit(None).cast("bigint")).drop("_key_pos")
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (part + 1).cast("int"))
+    return ranged.withColumn(out, (offset + position + F.lit(start)).cast("bigint")).drop("_key_pos")
 
 
 def max_key(df: DataFrame, key: str) -> int:

@@ -252,6 +252,42 @@ def listing_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return classify_listings(read_source(spark, base_dir, "maestra"), read_source(spark, base_dir, "maestra_delta"))
 
 
+def ambiguous_address_keys(existing: DataFrame, delta: DataFrame) -> DataFrame:
+    """(folded street, number) keys that several distinct addresses would share after the delta."""
+    text = ["domi_calle", "domi_depto", "domi_codPostal"]
+    columns = [*text, "domi_nro", "domi_piso"]
+    candidates = address_columns(address_candidates(delta)).select(*columns)
+    tuples = candidates.unionByName(existing.select(*columns)) \
+        .where(F.col("domi_calle").isNotNull() & F.col("domi_nro").isNotNull()) \
+        .select(*[fold(c).alias(c) for c in text], "domi_nro", "domi_piso").distinct()
+    return tuples.groupBy(F.col("domi_calle").alias("_street"), F.col("domi_nro").alias("_number")) \
+        .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_street", "_number")
+
+
+def set_aside_ambiguous(existing_addresses: DataFrame, delta: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Splits delta rows into those safe to load and those with a party on an ambiguous address key.
+
+    Such a row would make the address lookup of its client or company fail,
+    so an incremental load sets it aside (reason ``address_ambiguous``)
+    instead of failing as a whole.
+    """
+    keys = ambiguous_address_keys(existing_addresses, delta).withColumn("_hit", F.lit(True))
+    flagged = delta
+    hits = []
+    for i, role in enumerate(("Cli", "Publ_Cli", "Publ_Empresa")):
+        present = F.col(f"{role}_Cuit" if role == "Publ_Empresa" else f"{role}_Dni").isNotNull()
+        k = keys.select(F.col("_street").alias(f"_s{i}"), F.col("_number").alias(f"_n{i}"),
+                        F.col("_hit").alias(f"_hit{i}"))
+        flagged = flagged.join(k, (fold(f"{role}_Dom_Calle") == F.col(f"_s{i}"))
+                               & (F.col(f"{role}_Nro_Calle") == F.col(f"_n{i}")) & present, "left") \
+            .drop(f"_s{i}", f"_n{i}")
+        hits.append(F.coalesce(F.col(f"_hit{i}"), F.lit(False)))
+    flagged = materialize(flagged.withColumn("_ambiguous", hits[0] | hits[1] | hits[2])
+                          .drop("_hit0", "_hit1", "_hit2"), "delta-checked")
+    return (flagged.where(~F.col("_ambiguous")).drop("_ambiguous"),
+            flagged.where(F.col("_ambiguous")).drop("_ambiguous"))
+
+
 def increment_tables(m: MigrationBuilder, first: DataFrame, delta: DataFrame, as_of=None) -> dict[str, DataFrame]:
     """All tables after applying a loadable delta: appended entities, merged listings, new parties, e-mails."""
     users = materialize(m["Usuario"].unionByName(new_users(m["Usuario"], delta, m["Rol"], as_of)), "Usuario")
@@ -285,6 +321,7 @@ def migrate_increment(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, d
     the tables were written (only when nothing is violated).
     """
     first, delta, m = _inputs(spark, base_dir, as_of)
+    delta, _ = set_aside_ambiguous(m["Domicilio"], delta)
     before = {s.name: m[s.name] for s in specs.TABLES}
     after = increment_tables(m, first, delta, delta_as_of or as_of)
     report = {r["table"]: (r["rows"], r["violations"]) for r in violations_report(Migration(after)).collect()}

@@ -89,8 +89,8 @@ def migrate_clients(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out
     """Clients from buyers and person sellers, linked to their user and address."""
     src = read_source(spark, base_dir)
     _, roles, _ = build_access(spark)
-    users = materialize(build_users(src, roles, as_of), "Usuario")
-    addresses = materialize(build_addresses(src), "Domicilio")
+    users = build_users(src, roles, as_of)
+    addresses = build_addresses(src)
     clients = build_clients(src, users, addresses, as_of)
     return write_read(conform(clients, "Cliente"), output_dir(spark, out_dir), "Cliente")
 
@@ -100,8 +100,8 @@ def migrate_companies(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, o
     """Companies from company sellers, linked to user and address, with their main category."""
     src = read_source(spark, base_dir)
     _, roles, _ = build_access(spark)
-    users = materialize(build_users(src, roles, as_of), "Usuario")
-    addresses = materialize(build_addresses(src), "Domicilio")
+    users = build_users(src, roles, as_of)
+    addresses = build_addresses(src)
     companies = build_companies(src, users, addresses)
     return write_read(conform(companies, "Empresa"), output_dir(spark, out_dir), "Empresa")
 
@@ -111,8 +111,8 @@ def migrate_listings(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, ou
     """Listings sold by companies, with tier, seller user and category resolved."""
     src = read_source(spark, base_dir)
     _, roles, _ = build_access(spark)
-    users = materialize(build_users(src, roles, as_of), "Usuario")
-    categories = materialize(build_categories(src), "Rubro")
+    users = build_users(src, roles, as_of)
+    categories = build_categories(src)
     listings = build_listings(src, users, categories)
     return write_read(conform(listings, "Publicacion"), output_dir(spark, out_dir), "Publicacion")
 

@@ -391,12 +391,13 @@ class MigrationBuilder:
             features, roles, grants = build_access(spark)
             self._built.update({"Funcionalidad": features, "Rol": roles, "FuncionalidadRol": grants})
             return self._built[name]
+        # Keyed tables are already written once while their keys are assigned.
         if name == "Usuario":
-            return self._keep(name, build_users(src, self["Rol"], self.as_of, self.passwords))
+            return build_users(src, self["Rol"], self.as_of, self.passwords)
         if name == "Domicilio":
-            return self._keep(name, build_addresses(src))
+            return build_addresses(src)
         if name == "Rubro":
-            return self._keep(name, build_categories(src))
+            return build_categories(src)
         if name == "Visibilidad":
             return self._keep(name, build_tiers(src))
         if name == "Cliente":
