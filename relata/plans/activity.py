@@ -46,11 +46,10 @@ def purchase_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def known_prices(src: DataFrame) -> DataFrame:
-    """Listing codes with exactly one distinct price: ``_code, _price``."""
+    """Listing codes with exactly one distinct non-NULL price: ``_code, _price``."""
     return src.where(F.col(CODE).isNotNull()).groupBy(F.col(CODE).alias("_code")).agg(
         F.count_distinct("Publicacion_Precio").alias("_n"), F.min("Publicacion_Precio").alias("_price"),
-        F.count_if(F.col("Publicacion_Precio").isNull()).alias("_nulls"),
-    ).where((F.col("_n") == 1) & (F.col("_nulls") == 0)).select("_code", "_price")
+    ).where(F.col("_n") == 1).select("_code", "_price")
 
 
 def client_purchase_history(spark: SparkSession, base_dir: str) -> DataFrame:
