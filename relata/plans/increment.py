@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from relata.functions.text import fold
 from relata.operators.keys import assign_keys, max_key
 from relata.plans import specs
-from relata.plans.integrity import violations_report
+from relata.plans.integrity import table_violations, write_tables
 from relata.plans.migration import (
     COMPANY_ROLE,
     DEFAULT_AS_OF,
@@ -49,7 +49,7 @@ from relata.plans.migration import (
 from relata.functions.text import password_digest
 from relata.operators.joins import attach_scalar
 from relata.plans.quality import loadable_rows
-from relata.session import materialize, scratch_path
+from relata.session import materialize, run_concurrently, scratch_path
 from relata.sources.tables import read_source
 
 
@@ -290,10 +290,18 @@ def set_aside_ambiguous(existing_addresses: DataFrame, delta: DataFrame) -> tupl
 
 def increment_tables(m: MigrationBuilder, first: DataFrame, delta: DataFrame, as_of=None) -> dict[str, DataFrame]:
     """All tables after applying a loadable delta: appended entities, merged listings, new parties, e-mails."""
-    users = materialize(m["Usuario"].unionByName(new_users(m["Usuario"], delta, m["Rol"], as_of)), "Usuario")
-    addresses = materialize(m["Domicilio"].unionByName(new_addresses(m["Domicilio"], delta)), "Domicilio")
-    categories = materialize(m["Rubro"].unionByName(new_categories(m["Rubro"], delta)), "Rubro")
-    tiers = materialize(m["Visibilidad"].unionByName(new_tiers(m["Visibilidad"], delta)), "Visibilidad")
+    m.build(["Usuario", "Domicilio", "Rubro", "Visibilidad"])
+    appended = run_concurrently({
+        "Usuario": lambda: materialize(m["Usuario"].unionByName(new_users(m["Usuario"], delta, m["Rol"], as_of)),
+                                       "Usuario"),
+        "Domicilio": lambda: materialize(m["Domicilio"].unionByName(new_addresses(m["Domicilio"], delta)),
+                                         "Domicilio"),
+        "Rubro": lambda: materialize(m["Rubro"].unionByName(new_categories(m["Rubro"], delta)), "Rubro"),
+        "Visibilidad": lambda: materialize(m["Visibilidad"].unionByName(new_tiers(m["Visibilidad"], delta)),
+                                           "Visibilidad"),
+    })
+    users, addresses, categories, tiers = (appended[t] for t in ("Usuario", "Domicilio", "Rubro", "Visibilidad"))
+    m.build(["Cliente", "Empresa", "Publicacion"])
     listings = merged_listings(m["Publicacion"], build_listings(delta, users, categories))
     changes = changed_emails(first, delta)
     clients = apply_emails(m["Cliente"], changes)
@@ -304,12 +312,12 @@ def increment_tables(m: MigrationBuilder, first: DataFrame, delta: DataFrame, as
     new_companies = build_companies(delta, users, addresses).join(companies.select(*company_key), company_key,
                                                                   "left_anti")
     tables = {s.name: m[s.name] for s in specs.TABLES}
-    tables.update({
-        "Usuario": users, "Domicilio": addresses, "Rubro": categories, "Visibilidad": tiers,
-        "Publicacion": materialize(listings, "Publicacion"),
-        "Cliente": materialize(clients.unionByName(new_clients), "Cliente"),
-        "Empresa": materialize(companies.unionByName(new_companies), "Empresa"),
-    })
+    tables.update({"Usuario": users, "Domicilio": addresses, "Rubro": categories, "Visibilidad": tiers})
+    tables.update(run_concurrently({
+        "Publicacion": lambda: materialize(listings, "Publicacion"),
+        "Cliente": lambda: materialize(clients.unionByName(new_clients), "Cliente"),
+        "Empresa": lambda: materialize(companies.unionByName(new_companies), "Empresa"),
+    }))
     return tables
 
 
@@ -324,12 +332,11 @@ def migrate_increment(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, d
     delta, _ = set_aside_ambiguous(m["Domicilio"], delta)
     before = {s.name: m[s.name] for s in specs.TABLES}
     after = increment_tables(m, first, delta, delta_as_of or as_of)
-    report = {r["table"]: (r["rows"], r["violations"]) for r in violations_report(Migration(after)).collect()}
+    report = table_violations(Migration(after))
     clean = all(v == 0 for _, v in report.values())
     target = out_dir or scratch_path(spark, "increment")
     if clean:
-        for spec in specs.TABLES:
-            conform(after[spec.name], spec.name).write.mode("overwrite").parquet(f"{target}/{spec.name}")
+        write_tables({name: conform(df, name) for name, df in after.items()}, target)
     counts = {r["table"]: r["n"] for r in reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table"), "n") for name, df in before.items()
     ]).collect()}

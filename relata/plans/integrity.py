@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from relata.operators.checks import check_foreign_key, check_lengths, check_not_null, check_primary_key, row_flags
 from relata.plans import specs
 from relata.plans.migration import Migration
+from relata.session import run_concurrently
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -31,6 +32,22 @@ def violations_report(m: Migration) -> DataFrame:
         F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
 
 
+def table_violations(m: Migration) -> dict[str, tuple[int, int]]:
+    """(rows, violations) per table, counted by one small job per table, run side by side."""
+    def count(spec):
+        row = row_flags(m[spec.name], spec, m.tables).agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if("_bad").alias("violations")).first()
+        return int(row["rows"]), int(row["violations"])
+
+    return run_concurrently({spec.name: (lambda spec=spec: count(spec)) for spec in specs.TABLES})
+
+
+def write_tables(tables: dict[str, DataFrame], target: str) -> None:
+    """Writes every table to ``<target>/<name>`` (replacing it), the writes running side by side."""
+    run_concurrently({name: (lambda name=name, df=df: df.write.mode("overwrite").parquet(f"{target}/{name}"))
+                      for name, df in tables.items()})
+
+
 def primary_key_report(m: Migration) -> DataFrame:
     """Per table: key columns, rows with a NULL key part, repeated key values and their rows."""
     frames = []

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from relata.operators.joins import lookup_key
 from relata.plans import specs
 from relata.plans.integrity import (
+    table_violations,
+    write_tables,
     foreign_key_report,
     length_report,
     not_null_report,
     primary_key_report,
-    violations_report,
 )
 from relata.plans.migration import (
     DEFAULT_AS_OF,
@@ -132,11 +133,10 @@ def run_migration(src: DataFrame, target: str, as_of=None, passwords: Mapping[st
     """
     spark = src.sparkSession
     migration = build_all(src, as_of, passwords, stage=True)
-    report = {r["table"]: (r["rows"], r["violations"]) for r in violations_report(migration).collect()}
+    report = table_violations(migration)
     clean = all(v == 0 for _, v in report.values())
     if clean:
-        for spec in specs.TABLES:
-            conform(migration[spec.name], spec.name).write.mode("overwrite").parquet(f"{target}/{spec.name}")
+        write_tables({name: conform(df, name) for name, df in migration.tables.items()}, target)
     rows = [(spec.name, int(report[spec.name][0]), int(report[spec.name][1]), clean) for spec in specs.TABLES]
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 

@@ -410,7 +410,19 @@ class MigrationBuilder:
             return empty_table(spark, name)
         raise KeyError(name)
 
+    def build(self, names) -> None:
+        """Builds the named tables side by side; they must not depend on each other."""
+        from relata.session import run_concurrently
+
+        missing = [n for n in names if n not in self._built]
+        built = run_concurrently({n: (lambda n=n: self._build(n)) for n in missing})
+        self._built.update(built)
+
     def all(self) -> Migration:
+        """All sixteen tables, built in dependency waves."""
+        self["Rol"]
+        self.build(["Usuario", "Domicilio", "Rubro", "Visibilidad"])
+        self.build(["Cliente", "Empresa", "Publicacion"])
         return Migration({s.name: self[s.name] for s in specs.TABLES})
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,3 +73,17 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def run_concurrently(tasks: Mapping[str, Callable[[], object]], workers: int = 8) -> dict[str, object]:
+    """Runs independent Spark actions from several driver threads and returns their results by name.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    many small jobs (one per table) share the executors instead of queueing.
+    The first failure is raised.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
