@@ -62,3 +62,66 @@ def trade_components(spark: SparkSession, base_dir: str) -> DataFrame:
     components = connected_components(edges, "src", "dst")
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return components.join(sizes, "component").select(F.col("node").alias("party"), "component", "size")
+
+
+# ---------------------------------------------------------------- duplicate persons
+
+SCORE_WEIGHTS = {"same_mail": 0.4, "same_name": 0.3, "same_address": 0.2, "name_similarity": 0.1}
+SCORE_THRESHOLD = 0.5
+
+
+def person_keys(src: DataFrame) -> DataFrame:
+    """Distinct person records with their comparison keys: name, e-mail and address."""
+    people = person_records(src, {"dni": "Dni", "nombre": "Nombre", "apellido": "Apeliido", "mail": "Mail",
+                                  "calle": "Dom_Calle", "nro": "Nro_Calle", "piso": "Piso", "depto": "Depto"})
+    mail = F.lower(F.trim("mail"))
+    address = F.when(F.col("calle").isNotNull() & F.col("nro").isNotNull(), F.concat_ws(
+        "|", F.lower(F.rtrim("calle")), F.col("nro").cast("string"), F.coalesce(F.col("piso").cast("string"), F.lit("")),
+        F.coalesce(F.lower(F.rtrim("depto")), F.lit(""))))
+    name = F.lower(F.rtrim(F.replace(F.lower(F.concat(F.col("nombre"), F.col("apellido"))), F.lit(" "), F.lit(""))))
+    return people.select("dni", name.alias("name_key"), F.when(mail != "", mail).alias("mail_key"),
+                         address.alias("address_key")).distinct()
+
+
+def candidate_pairs(keys: DataFrame) -> DataFrame:
+    """Pairs (dni, hub): each record against the smallest other national id sharing one of its keys.
+
+    One block per key value; every member is paired with the block's smallest
+    id only, so a block of n ids yields n - 1 pairs rather than n * (n - 1) / 2.
+    """
+    pairs = None
+    for key in ("name_key", "mail_key", "address_key"):
+        members = keys.where(F.col(key).isNotNull()).select("dni", F.col(key).alias("_k")).distinct()
+        hubs = members.groupBy("_k").agg(F.min("dni").alias("hub"))
+        p = members.join(hubs, "_k").where(F.col("dni") != F.col("hub")).select(
+            F.col("hub").alias("dni_a"), F.col("dni").alias("dni_b"))
+        pairs = p if pairs is None else pairs.unionByName(p)
+    return pairs.distinct()
+
+
+def score_pairs(keys: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Scores candidate pairs on shared e-mail, name and address and on name similarity (edit distance)."""
+    a = keys.select(*[F.col(c).alias(f"a_{c}") for c in keys.columns])
+    b = keys.select(*[F.col(c).alias(f"b_{c}") for c in keys.columns])
+    joined = pairs.join(a, F.col("dni_a") == F.col("a_dni")).join(b, F.col("dni_b") == F.col("b_dni"))
+    longest = F.greatest(F.length("a_name_key"), F.length("b_name_key"))
+    similarity = F.when(longest > 0, 1 - F.levenshtein("a_name_key", "b_name_key") / longest)
+    per_pair = joined.groupBy("dni_a", "dni_b").agg(
+        F.max(F.coalesce(F.col("a_mail_key") == F.col("b_mail_key"), F.lit(False))).alias("same_mail"),
+        F.max(F.coalesce(F.col("a_name_key") == F.col("b_name_key"), F.lit(False))).alias("same_name"),
+        F.max(F.coalesce(F.col("a_address_key") == F.col("b_address_key"), F.lit(False))).alias("same_address"),
+        F.coalesce(F.max(similarity), F.lit(0.0)).alias("name_similarity"))
+    score = sum(F.col(c).cast("double") * w for c, w in SCORE_WEIGHTS.items())
+    return per_pair.withColumn("score", score)
+
+
+def detect_duplicate_persons(spark: SparkSession, base_dir: str, threshold: float = SCORE_THRESHOLD) -> DataFrame:
+    """Scored candidate pairs of person records with different national ids, over both extracts.
+
+    ``likely`` marks the pairs whose score reaches ``threshold``: a shared
+    e-mail with a shared name or address, or a shared name and address.
+    """
+    src = read_source(spark, base_dir, "maestra").unionByName(read_source(spark, base_dir, "maestra_delta"))
+    keys = person_keys(src)
+    scored = score_pairs(keys, candidate_pairs(keys))
+    return scored.withColumn("likely", F.col("score") >= F.lit(threshold))
