@@ -17,7 +17,8 @@ from relata.functions.text import digits, fold, trimmed_length
 from relata.operators.joins import resolve_unique
 from relata.operators.keys import assign_keys
 from relata.plans.migration import DEFAULT_AS_OF, MigrationBuilder
-from relata.session import materialize, scratch_path
+from relata.plans.integrity import write_tables
+from relata.session import materialize, run_concurrently, scratch_path
 from relata.sources.tables import read_source, read_table
 
 QUARANTINE_SCHEMA = "source string, id bigint, reason string"
@@ -213,20 +214,29 @@ def load_application_exports(spark: SparkSession, base_dir: str, as_of=DEFAULT_A
     """
     target = out_dir or scratch_path(spark, "exports")
     m = _migrated(spark, base_dir, as_of)
+    m.build(["Usuario", "Domicilio", "Rubro"])
+    m.build(["Cliente", "Publicacion", "Empresa"])
     clients, listings, companies = m["Cliente"], m["Publicacion"], m["Empresa"]
     facturas = read_table(spark, base_dir, "facturas")
-    methods = materialize(build_payment_methods(facturas), "MedioPago")
-    purchases, q_purchases = split_purchases(read_table(spark, base_dir, "compras"), clients, listings)
-    bids, q_bids = split_bids(read_table(spark, base_dir, "ofertas"), clients, listings)
-    ratings, q_ratings = split_ratings(read_table(spark, base_dir, "calificaciones"), purchases, clients)
-    invoices, q_invoices = split_invoices(facturas, methods, companies, clients)
+    # Loads that do not depend on each other run as concurrent jobs, in two waves.
+    first = run_concurrently({
+        "methods": lambda: materialize(build_payment_methods(facturas), "MedioPago"),
+        "purchases": lambda: split_purchases(read_table(spark, base_dir, "compras"), clients, listings),
+        "bids": lambda: split_bids(read_table(spark, base_dir, "ofertas"), clients, listings),
+    })
+    methods = first["methods"]
+    (purchases, q_purchases), (bids, q_bids) = first["purchases"], first["bids"]
+    second = run_concurrently({
+        "ratings": lambda: split_ratings(read_table(spark, base_dir, "calificaciones"), purchases, clients),
+        "invoices": lambda: split_invoices(facturas, methods, companies, clients),
+    })
+    (ratings, q_ratings), (invoices, q_invoices) = second["ratings"], second["invoices"]
     lines, q_lines = split_invoice_lines(read_table(spark, base_dir, "factura_items"), invoices)
     loaded = {"MedioPago": methods, "Compra": purchases, "Oferta": bids, "Calificacion": ratings,
               "Factura": invoices, "ItemFactura": lines}
     quarantined = {"MedioPago": None, "Compra": q_purchases, "Oferta": q_bids, "Calificacion": q_ratings,
                    "Factura": q_invoices, "ItemFactura": q_lines}
-    for table, df in loaded.items():
-        df.write.mode("overwrite").parquet(f"{target}/{table}")
+    write_tables(loaded, target)
     quarantine = reduce(DataFrame.unionByName, [q for q in quarantined.values() if q is not None])
     quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
     frames = []
