@@ -88,11 +88,15 @@ def is_integer_text(c: Column | str) -> Column:
 def text_to_int(c: Column | str) -> Column:
     """Converts text as an insert into an integer column does: blank gives 0, NULL stays NULL.
 
-    Any other non-integer raises (ANSI cast), so a bad value fails the job.
+    Any other text that is not a signed decimal integer fails the job, whatever
+    the session's ANSI setting.
     """
     c = col_(c)
-    return F.when(c.isNull(), F.lit(None).cast("bigint")).when(is_blank(c), F.lit(0).cast("bigint")) \
-        .otherwise(F.trim(c).cast("bigint"))
+    bad = F.raise_error(F.concat(F.lit("not an integer: '"), c, F.lit("'")))
+    return (F.when(c.isNull(), F.lit(None).cast("bigint"))
+            .when(is_blank(c), F.lit(0).cast("bigint"))
+            .when(is_integer_text(c), F.trim(c).cast("bigint"))
+            .otherwise(bad.cast("bigint")))
 
 
 def digits(c: Column | str) -> Column:
