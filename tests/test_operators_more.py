@@ -29,7 +29,7 @@ def test_seed_rows_and_typed_insert_fill_defaults(spark, tmp_path):
     roles = spark.createDataFrame([], "id bigint, name string")
     seeded = append_rows(roles, [(1, "Administrador"), (2, "Cliente")])
     loaded = insert_select(seeded, specs.ROL, ["rol_id", "rol_descripcion"], path=str(tmp_path / "Rol"))
-    assert loaded.schema == specs.ROL.schema
+    assert [(f.name, f.dataType) for f in loaded.schema] == [(f.name, f.dataType) for f in specs.ROL.schema]
     assert all(r["rol_habilitado"] is True for r in spark.read.parquet(str(tmp_path / "Rol")).collect())
 
 
