@@ -291,6 +291,7 @@ def set_aside_ambiguous(existing_addresses: DataFrame, delta: DataFrame) -> tupl
 def increment_tables(m: MigrationBuilder, first: DataFrame, delta: DataFrame, as_of=None) -> dict[str, DataFrame]:
     """All tables after applying a loadable delta: appended entities, merged listings, new parties, e-mails."""
     m.build(["Usuario", "Domicilio", "Rubro", "Visibilidad"])
+    # The four appends and the three base tables that depend on the keyed ones build side by side.
     appended = run_concurrently({
         "Usuario": lambda: materialize(m["Usuario"].unionByName(new_users(m["Usuario"], delta, m["Rol"], as_of)),
                                        "Usuario"),
@@ -299,9 +300,11 @@ def increment_tables(m: MigrationBuilder, first: DataFrame, delta: DataFrame, as
         "Rubro": lambda: materialize(m["Rubro"].unionByName(new_categories(m["Rubro"], delta)), "Rubro"),
         "Visibilidad": lambda: materialize(m["Visibilidad"].unionByName(new_tiers(m["Visibilidad"], delta)),
                                            "Visibilidad"),
+        "Cliente": lambda: m["Cliente"],
+        "Empresa": lambda: m["Empresa"],
+        "Publicacion": lambda: m["Publicacion"],
     })
     users, addresses, categories, tiers = (appended[t] for t in ("Usuario", "Domicilio", "Rubro", "Visibilidad"))
-    m.build(["Cliente", "Empresa", "Publicacion"])
     listings = merged_listings(m["Publicacion"], build_listings(delta, users, categories))
     changes = changed_emails(first, delta)
     clients = apply_emails(m["Cliente"], changes)
@@ -329,6 +332,7 @@ def migrate_increment(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, d
     the tables were written (only when nothing is violated).
     """
     first, delta, m = _inputs(spark, base_dir, as_of)
+    m.build(["Usuario", "Domicilio", "Rubro", "Visibilidad"])
     delta, _ = set_aside_ambiguous(m["Domicilio"], delta)
     before = {s.name: m[s.name] for s in specs.TABLES}
     after = increment_tables(m, first, delta, delta_as_of or as_of)
