@@ -265,11 +265,12 @@ def ambiguous_address_keys(existing: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 def set_aside_ambiguous(existing_addresses: DataFrame, delta: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Splits delta rows into those safe to load and those with a party on an ambiguous address key.
+    """Splits delta rows into those whose parties can be linked and those with a party on an ambiguous key.
 
-    Such a row would make the address lookup of its client or company fail,
-    so an incremental load sets it aside (reason ``address_ambiguous``)
-    instead of failing as a whole.
+    A party on a street and number that several addresses share would make
+    the address lookup of its client or company fail, so an incremental load
+    creates no client or company from such rows (reason ``address_ambiguous``)
+    instead of failing as a whole; their users, addresses and listings still load.
     """
     keys = ambiguous_address_keys(existing_addresses, delta).withColumn("_hit", F.lit(True))
     flagged = delta
@@ -288,8 +289,14 @@ def set_aside_ambiguous(existing_addresses: DataFrame, delta: DataFrame) -> tupl
             flagged.where(F.col("_ambiguous")).drop("_ambiguous"))
 
 
-def increment_tables(m: MigrationBuilder, first: DataFrame, delta: DataFrame, as_of=None) -> dict[str, DataFrame]:
-    """All tables after applying a loadable delta: appended entities, merged listings, new parties, e-mails."""
+def increment_tables(m: MigrationBuilder, first: DataFrame, delta: DataFrame, as_of=None,
+                     party_rows: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All tables after applying a loadable delta: appended entities, merged listings, new parties, e-mails.
+
+    New clients and companies come from ``party_rows`` (by default the whole
+    delta); everything else from the delta.
+    """
+    party_rows = delta if party_rows is None else party_rows
     m.build(["Usuario", "Domicilio", "Rubro", "Visibilidad"])
     # The four appends and the three base tables that depend on the keyed ones build side by side.
     appended = run_concurrently({
@@ -309,11 +316,12 @@ def increment_tables(m: MigrationBuilder, first: DataFrame, delta: DataFrame, as
     changes = changed_emails(first, delta)
     clients = apply_emails(m["Cliente"], changes)
     doc_key = ["clie_tipoDocumento", "clie_documento"]
-    new_clients = build_clients(delta, users, addresses, as_of).join(clients.select(*doc_key), doc_key, "left_anti")
+    new_clients = build_clients(party_rows, users, addresses, as_of).join(clients.select(*doc_key), doc_key,
+                                                                          "left_anti")
     companies = m["Empresa"]
     company_key = ["empr_tipoDocumento", "empr_documento"]
-    new_companies = build_companies(delta, users, addresses).join(companies.select(*company_key), company_key,
-                                                                  "left_anti")
+    new_companies = build_companies(party_rows, users, addresses).join(companies.select(*company_key),
+                                                                       company_key, "left_anti")
     tables = {s.name: m[s.name] for s in specs.TABLES}
     tables.update({"Usuario": users, "Domicilio": addresses, "Rubro": categories, "Visibilidad": tiers})
     tables.update(run_concurrently({
@@ -333,9 +341,9 @@ def migrate_increment(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, d
     """
     first, delta, m = _inputs(spark, base_dir, as_of)
     m.build(["Usuario", "Domicilio", "Rubro", "Visibilidad"])
-    delta, _ = set_aside_ambiguous(m["Domicilio"], delta)
+    party_rows, _ = set_aside_ambiguous(m["Domicilio"], delta)
     before = {s.name: m[s.name] for s in specs.TABLES}
-    after = increment_tables(m, first, delta, delta_as_of or as_of)
+    after = increment_tables(m, first, delta, delta_as_of or as_of, party_rows)
     report = table_violations(Migration(after))
     clean = all(v == 0 for _, v in report.values())
     target = out_dir or scratch_path(spark, "increment")
