@@ -71,3 +71,17 @@ def test_increment_sets_aside_rows_on_ambiguous_addresses(spark, sf_medium):
     kept, aside = increment.set_aside_ambiguous(m["Domicilio"], delta)
     assert kept.count() + aside.count() == delta.count()
     assert increment.ambiguous_address_keys(m["Domicilio"], kept).count() == 0
+
+
+def test_increment_adds_what_the_append_jobs_add(spark, sf_small):
+    summary = {r["table"]: r for r in increment.migrate_increment(spark, sf_small).collect()}
+    assert all(r["written"] and r["violations"] == 0 for r in summary.values())
+    appended = {
+        "Usuario": increment.append_new_users(spark, sf_small).count(),
+        "Domicilio": increment.append_new_addresses(spark, sf_small).count(),
+        "Rubro": increment.append_new_categories(spark, sf_small).count(),
+        "Visibilidad": increment.append_new_tiers(spark, sf_small).count(),
+    }
+    for table, added in appended.items():
+        assert summary[table]["rows_after"] == summary[table]["rows_before"] + added, table
+    assert summary["Publicacion"]["rows_after"] == increment.upsert_listings(spark, sf_small).count()
