@@ -196,3 +196,19 @@ def test_rerun_and_repeated_rows_give_identical_tables(spark, scratch, tmp_path)
     a, b = read_migration(spark, first), read_migration(spark, scratch)
     for name in a.tables:
         assert sorted(map(tuple, a[name].collect())) == sorted(map(tuple, b[name].collect())), name
+
+
+def test_rerun_replaces_a_broken_earlier_output(spark, tmp_path):
+    rows = [row(COMPANY), row(buyer(22, "Ana", "Paz"), Publicacion_Cod=2)]
+    clean = str(tmp_path / "clean")
+    run_migration(source(spark, rows), clean, AS_OF).collect()
+    broken = tmp_path / "broken"
+    (broken / "Usuario").mkdir(parents=True)
+    # Made-up debris for the test: a truncated file where a table used to be, and a half-written table.
+    (broken / "Usuario" / "part-00000.parquet").write_bytes(b"not parquet")
+    source(spark, rows[:1]).write.parquet(str(broken / "Domicilio"))
+    summary = run_migration(source(spark, rows), str(broken), AS_OF).collect()
+    assert all(r["written"] for r in summary)
+    a, b = read_migration(spark, clean), read_migration(spark, str(broken))
+    for name in a.tables:
+        assert sorted(map(tuple, a[name].collect())) == sorted(map(tuple, b[name].collect())), name
