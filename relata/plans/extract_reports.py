@@ -120,12 +120,17 @@ def listings_left_out(spark: SparkSession, base_dir: str, source: str = "maestra
 # ---------------------------------------------------------------- approximate
 
 
-def approx_distinct_buyers_per_company(spark: SparkSession, base_dir: str, rsd: float = 0.01,
+def approx_distinct_buyers_per_company(spark: SparkSession, base_dir: str, lg_entries: int = 16,
                                        source: str = "maestra") -> DataFrame:
-    """Estimated distinct buyers per company seller (HyperLogLog++, mergeable across tasks)."""
+    """Estimated distinct buyers per company seller from a mergeable theta sketch.
+
+    The sketch counts exactly up to 2**lg_entries distinct buyers and keeps a
+    relative standard error of about 2**(-lg_entries / 2) beyond, so every
+    company stays well inside a few percent; sketches merge map-side.
+    """
     rows = _company_rows(spark, base_dir, ["Cli_Dni"], source)
     return rows.groupBy(F.col(CUIT).alias("cuit")).agg(
-        F.approx_count_distinct("Cli_Dni", rsd).cast("double").alias("buyers"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("Cli_Dni", lg_entries)).cast("double").alias("buyers"))
 
 
 def approx_price_quantiles_per_category(spark: SparkSession, base_dir: str, accuracy: int = 10000,
@@ -142,14 +147,14 @@ def approx_price_quantiles_per_category(spark: SparkSession, base_dir: str, accu
         "category", "listings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def approx_heavy_sellers(spark: SparkSession, base_dir: str, share: float = 0.01, tracked: int = 8192,
+def approx_heavy_sellers(spark: SparkSession, base_dir: str, share: float = 0.01, tracked: int = 32768,
                          source: str = "maestra") -> DataFrame:
     """Sellers holding at least about ``share`` of the rows, from a mergeable frequent-items sketch.
 
     Every task keeps a bounded frequent-items summary (``tracked`` counters)
     that is merged across tasks; no exact per-seller count is built. The
     summary's count error is a small fraction of all rows (about 3.5 /
-    ``tracked``), well inside the 10% band around ``share``.
+    ``tracked``, 0.01% here), well inside the 10% band around ``share``.
     """
     src = read_table(spark, base_dir, source, [CUIT, "Publ_Cli_Dni"])
     seller = F.when(F.col(CUIT).isNotNull(), F.concat(F.lit("C"), F.col(CUIT))) \
