@@ -109,3 +109,20 @@ def test_clustered_write_keeps_contents(spark, tmp_path):
     write_clustered(df, str(tmp_path / "u"), ["usua_username"])
     back = spark.read.parquet(str(tmp_path / "u"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_clustered_files_hold_disjoint_sorted_key_ranges(spark, tmp_path):
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
+    # Small data would otherwise be coalesced into one file by adaptive execution.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    df = spark.createDataFrame([(i, f"User{(i * 7919) % 997:04d}") for i in range(2000)],
+                               "usua_id int, usua_username string")
+    write_clustered(df.repartition(5), str(tmp_path / "u"), ["usua_username"])
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ranges = sorted(
+        (r["lo"], r["hi"]) for r in spark.read.parquet(str(tmp_path / "u"))
+        .groupBy(F.input_file_name().alias("f"))
+        .agg(F.min(F.lower("usua_username")).alias("lo"), F.max(F.lower("usua_username")).alias("hi")).collect())
+    assert len(ranges) > 1
+    assert all(prev[1] < nxt[0] for prev, nxt in zip(ranges, ranges[1:]))
