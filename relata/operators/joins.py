@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 from relata.functions.text import col_
 
 
-def cross_pairs(left: DataFrame, right: DataFrame, rule: Column) -> DataFrame:
+def cross_pairs(left: DataFrame, right: DataFrame, rule: Column, max_rows: int = 10_000) -> DataFrame:
     """All pairs of two small seed tables that ``rule`` allows.
 
-    Meant for seed tables only (features by roles); both sides are literal rows.
+    Only for literal seed tables: both sides are counted first, and the pairing
+    is refused when either holds more than ``max_rows`` rows. Tables that grow
+    with the data must be joined on keys instead.
     """
-    return left.crossJoin(right).where(rule)
+    for side in (left, right):
+        if side.limit(max_rows + 1).count() > max_rows:
+            raise ValueError(f"cross_pairs is for seed tables of at most {max_rows} rows")
+    return left.join(right, rule, "inner")
 
 
 def attach_scalar(df: DataFrame, lookup: DataFrame, out: str) -> DataFrame:

@@ -30,7 +30,7 @@ from relata.functions.text import (
     text_to_int,
 )
 from relata.operators.aggregates import distinct_folded, mode_per_key
-from relata.operators.joins import attach_scalar, cross_pairs, lookup_key
+from relata.operators.joins import attach_scalar, lookup_key
 from relata.operators.keys import assign_keys
 from relata.operators.rows import conform_types, recode
 from relata.plans import specs
@@ -86,19 +86,23 @@ def build_access(spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Features, roles and grants.
 
     Administrators get every feature, clients 'Comprar-Ofertar', companies
-    'Generar Publicaciones'; grants are pairs of the seed tables that a rule allows.
+    'Generar Publicaciones'.
     """
     features = spark.createDataFrame([(i + 1, d) for i, d in enumerate(FEATURES)],
                                      "func_id bigint, func_descripcion string")
     roles = spark.createDataFrame([(i + 1, d, True) for i, d in enumerate(ROLES)],
                                   "rol_id bigint, rol_descripcion string, rol_habilitado boolean")
-    rule = (
-        (F.col("rol_descripcion") == ADMIN_ROLE)
-        | ((F.col("rol_descripcion") == PERSON_ROLE) & (F.col("func_descripcion") == "Comprar-Ofertar"))
-        | ((F.col("rol_descripcion") == COMPANY_ROLE) & (F.col("func_descripcion") == "Generar Publicaciones"))
-    )
-    grants = cross_pairs(features, roles, rule).select(
-        F.col("func_id").alias("furo_idFuncionalidad"), F.col("rol_id").alias("furo_idRol"))
+    # Each grant rule names one role, so grants attach that role's id to the features the rule allows.
+    rules = [
+        (ADMIN_ROLE, F.lit(True)),
+        (PERSON_ROLE, F.col("func_descripcion") == "Comprar-Ofertar"),
+        (COMPANY_ROLE, F.col("func_descripcion") == "Generar Publicaciones"),
+    ]
+    grants = None
+    for role, allowed in rules:
+        part = attach_scalar(features.where(allowed), role_id(roles, role), "furo_idRol").select(
+            F.col("func_id").alias("furo_idFuncionalidad"), "furo_idRol")
+        grants = part if grants is None else grants.unionByName(part)
     return features, roles, grants
 
 
