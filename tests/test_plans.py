@@ -61,3 +61,14 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "IsNotNull(Publ_Empresa_Cuit)" in scan
     assert "ReadSchema: struct<Publ_Empresa_Cuit:string,Publicacion_Rubro_Descripcion:string>" in scan
+
+
+def test_migration_tables_plan_without_pairings(spark, sf_small):
+    from relata.plans.migration import MigrationBuilder
+    from relata.sources.tables import read_source
+
+    m = MigrationBuilder(read_source(spark, sf_small), "2017-01-01 00:00:00", stage=False).all()
+    for name, df in m.tables.items():
+        plan = plan_of(df)
+        for op in FORBIDDEN:
+            assert op not in plan, f"{name} plans {op}"
