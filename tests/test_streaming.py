@@ -59,3 +59,15 @@ def test_usernames_survive_split_and_restart(spark, sf_small, tmp_path):
 def test_quarantine_counts_survive_split_and_restart(spark, sf_small, tmp_path):
     check(spark, sf_small, tmp_path, "stream_quarantine_source_rows", "maestra_delta",
           jobs.stream_quarantine_source_rows)
+
+
+def test_streamed_quarantine_writes_every_row_once(spark, sf_small, tmp_path):
+    result = {r["reason"]: r["rows"] for r in
+              run_in_two_sittings(spark, sf_small, "maestra_delta", jobs.stream_quarantine_source_rows,
+                                  tmp_path).collect()}
+    out = tmp_path / "out"
+    loadable = spark.read.parquet(str(out / "loadable")).count()
+    quarantined = spark.read.parquet(str(out / "quarantine")).count()
+    total = spark.read.parquet(f"{sf_small}/maestra_delta.parquet").count()
+    assert loadable == result["none"]
+    assert loadable + quarantined == total
