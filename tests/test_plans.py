@@ -72,3 +72,9 @@ def test_migration_tables_plan_without_pairings(spark, sf_small):
         plan = plan_of(df)
         for op in FORBIDDEN:
             assert op not in plan, f"{name} plans {op}"
+
+
+def test_per_period_top_k_limits_rows_before_the_shuffle(spark, sf_small):
+    plan = plan_of(activity.seller_statistics(spark, sf_small))
+    lines = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
+    assert any("Partial" in line for line in lines) and any("Final" in line for line in lines)
