@@ -22,6 +22,7 @@ from relata.llm.words import per_text, text_blocks, words
 WORD_START = "▁"
 BYTE_SCORE = -20.0
 BLOCK_BYTES = 16 << 20
+MISSING = object()
 
 
 def piece_scores(folder: str) -> dict[str, float]:
@@ -38,18 +39,22 @@ def terminal_counts(ordered: list[str], scores: Mapping[str, float]) -> list[int
 
     A character without a piece of its own costs one token for each of its bytes.
     """
-    longest = max(map(len, scores), default=1)
+    # Every ending of a piece is in the table, so a stretch of text that is not there has no piece to its left either.
+    endings: dict[str, float | None] = {piece[i:]: None for piece in scores for i in range(len(piece))}
+    endings.update(scores)
     best, count, out, before = [0.0], [0], [], ""
-    get = scores.get
+    get = endings.get
     for word in ordered:
         shared = len(os.path.commonprefix((before, word)))
         del best[shared + 1:], count[shared + 1:]
         for end in range(shared + 1, len(word) + 1):
             last = word[end - 1]
             size = 1 if last in scores else len(last.encode())
-            top, tokens = best[end - 1] + get(last, size * BYTE_SCORE), count[end - 1] + size
-            for start in range(max(end - longest, 0), end - 1):
-                score = get(word[start:end])
+            top, tokens = best[end - 1] + scores.get(last, size * BYTE_SCORE), count[end - 1] + size
+            for start in range(end - 2, -1, -1):
+                score = get(word[start:end], MISSING)
+                if score is MISSING:
+                    break
                 if score is not None:
                     score += best[start]
                     if score > top or score == top and count[start] + 1 < tokens:
