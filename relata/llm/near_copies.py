@@ -36,6 +36,7 @@ HASH_BITS = 52
 SMALL_TABLE_ROWS = 2_000_000
 PAIRS_AT_ONCE = 2_000_000
 PARTNERS_AT_ONCE = 256
+TASKS_PER_FAMILY = 8
 
 
 def _least(n: np.ndarray, percent: int) -> np.ndarray:
@@ -154,10 +155,14 @@ def _sets(docs: DataFrame, text: str, n_words: int) -> DataFrame:
     return docs.select(text).mapInArrow(collect, "set_key long, ids binary").dropDuplicates(["set_key"])
 
 
-def _typical_pairs(lists: DataFrame, side: int) -> DataFrame:
-    """Each text with the most typical member of each of its lists, which has the fewest shingles of its own."""
+def _typical(lists: DataFrame) -> DataFrame:
+    """The most typical member of each list of two or more: the one with the fewest shingles of its own."""
     typical = lists.groupBy("list").agg(F.min(F.struct("alone", "set_key")).alias("m"), F.count("*").alias("n"))
-    typical = materialize(typical.where("n > 1").select("list", F.col("m.set_key").alias("other")), "typical")
+    return typical.where("n > 1").select("list", F.col("m.set_key").alias("other"))
+
+
+def _typical_pairs(lists: DataFrame, typical: DataFrame, side: int) -> DataFrame:
+    """Each text with the most typical member of each of its lists."""
     pairs = lists.join(typical, "list").where("other <> set_key") \
         .select(F.least("set_key", "other").alias("a"), F.greatest("set_key", "other").alias("b"))
 
@@ -168,10 +173,14 @@ def _typical_pairs(lists: DataFrame, side: int) -> DataFrame:
     return pairs.distinct().mapInArrow(send, packed.schema("ab"))
 
 
-def _open_pairs(lists: DataFrame, components: DataFrame, side: int, percent: int) -> DataFrame:
-    """Pairs on a common list that are not connected yet and whose sizes allow a link."""
-    members = lists.join(components, lists.set_key == components.node, "left") \
-        .select("list", "set_key", "n_shingles", F.coalesce("component", "set_key").alias("component"))
+def _open_pairs(lists: DataFrame, typical: DataFrame, components: DataFrame, side: int, percent: int) -> DataFrame:
+    """Pairs on a common list that are not connected yet and whose sizes allow a link.
+
+    Lists with the same typical member hold much the same texts. They go to a few tasks, which send a pair once for all
+    lists that they see it on.
+    """
+    members = lists.join(components, lists.set_key == components.node, "left").join(typical, "list") \
+        .select("list", "set_key", "n_shingles", F.coalesce("component", "set_key").alias("component"), "other")
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
@@ -198,7 +207,8 @@ def _open_pairs(lists: DataFrame, components: DataFrame, side: int, percent: int
                 yield _by_cell(a[new], b[new], side)
                 found, waiting = [], 0
 
-    return members.repartition(packed.partitions_for(lists), "list").mapInArrow(pair, packed.schema("ab"))
+    near = members.repartition(packed.partitions_for(lists), "other", F.pmod("list", F.lit(TASKS_PER_FAMILY)))
+    return near.mapInArrow(pair, packed.schema("ab"))
 
 
 def _by_cell(a: np.ndarray, b: np.ndarray, side: int) -> pa.RecordBatch:
@@ -211,7 +221,13 @@ def _links(pairs: DataFrame, sets: DataFrame, side: int, percent: int) -> DataFr
 
     A cell of the grid receives each set that its pairs name once, however many pairs name it.
     """
-    pairs = materialize(pairs, "pairs")
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got = packed.unpack(batches, a=np.int64, b=np.int64)
+        order = np.lexsort((got["b"], got["a"]))
+        a, b, part = got["a"][order], got["b"][order], got["part"][order]
+        new = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))[: len(a)]
+        yield packed.pack(part[new], a=a[new], b=b[new])
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,7 +239,7 @@ def _links(pairs: DataFrame, sets: DataFrame, side: int, percent: int) -> DataFr
     def probe(pair_rows: pa.Table, set_rows: pa.Table) -> pa.Table:
         ids = dict(zip(set_rows.column("set_key").to_pylist(), set_rows.column("ids").to_pylist()))
         both = [np.frombuffer(b"".join(pair_rows.column(c).to_pylist()), np.int64) for c in "ab"]
-        a, b = np.unique(np.stack(both, 1), axis=0).T if len(both[0]) else both
+        a, b = both
         kept = np.zeros(len(a), bool)
         _, starts = np.unique(a, return_index=True)
         for start, end in zip(starts, np.append(starts[1:], len(a))):
@@ -238,7 +254,8 @@ def _links(pairs: DataFrame, sets: DataFrame, side: int, percent: int) -> DataFr
                 kept[at:to] = 100 * common >= percent * (len(query) + sizes - common)
         return pa.table({"a": a[kept], "b": b[kept]})
 
-    cells = pairs.mapInArrow(needed, "part int, set_key long").distinct().join(sets, "set_key")
+    pairs = materialize(packed.exchange(pairs, side * side).mapInArrow(merge, packed.schema("ab")), "pairs")
+    cells = pairs.mapInArrow(needed, "part int, set_key long").join(sets, "set_key")
     return pairs.groupBy("part").cogroup(cells.groupBy("part")).applyInArrow(probe, "a long, b long")
 
 
@@ -262,10 +279,11 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     sets = materialize(_sets(source.join(searched, source.id.eqNullSafe(searched.id), "left_semi"), "text", n_words),
                        "sets")
 
-    side = max(2, round(packed.partitions_for(docs) ** 0.5))
-    first = materialize(_links(_typical_pairs(lists, side), sets, side, percent), "links")
+    side = max(2, round(packed.partitions_for(docs) ** 0.4))
+    typical = materialize(_typical(lists), "typical")
+    first = materialize(_links(_typical_pairs(lists, typical, side), sets, side, percent), "links")
     components = connected_components(first, "a", "b")
-    rest = _links(_open_pairs(lists, components, side, percent), sets, side, percent)
+    rest = _links(_open_pairs(lists, typical, components, side, percent), sets, side, percent)
     components = connected_components(materialize(first.unionByName(rest), "links"), "a", "b")
 
     classes = classes.join(components, classes.set_key == components.node, "left") \
