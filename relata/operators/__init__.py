@@ -13,7 +13,6 @@ from relata.operators.graph import connected_components
 from relata.operators.joins import (
     append_missing,
     attach_scalar,
-    cross_pairs,
     join_parent,
     lookup_composite_key,
     lookup_derived_key,
@@ -43,7 +42,6 @@ __all__ = [
     "conform_types",
     "connected_components",
     "continue_keys",
-    "cross_pairs",
     "distinct_folded",
     "distinct_rows",
     "filter_rows",

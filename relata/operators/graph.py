@@ -50,7 +50,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return edges.join(non_roots, "b", "left_semi").limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Maps every node of ``edges`` to the smallest node of its component.
 
     ``src`` and ``dst`` hold node ids of one orderable type; a row with
@@ -60,12 +60,8 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
         .where(F.col("node").isNotNull()).distinct()
     current = materialize(_oriented(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()), src, dst),
                           "components")
-    for _ in range(max_rounds):
+    while not _is_star_forest(current):
         current = materialize(_small_star(_large_star(current)), "components")
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     parent = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.join(parent, "node", "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component"))

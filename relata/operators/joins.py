@@ -1,4 +1,4 @@
-"""Joins: rule-filtered pairs, scalar attachment, guarded lookups, parent joins, anti-join appends.
+"""Joins: scalar attachment, guarded lookups, parent joins, anti-join appends.
 
 A lookup behaves like the legacy scalar subquery: no match gives NULL, a NULL
 key matches nothing, and more than one match fails the job. It is written as
@@ -19,19 +19,6 @@ from pyspark.sql import functions as F
 from relata.functions.text import col_
 
 
-def cross_pairs(left: DataFrame, right: DataFrame, rule: Column, max_rows: int = 10_000) -> DataFrame:
-    """All pairs of two small seed tables that ``rule`` allows.
-
-    Only for literal seed tables: both sides are counted first, and the pairing
-    is refused when either holds more than ``max_rows`` rows. Tables that grow
-    with the data must be joined on keys instead.
-    """
-    for side in (left, right):
-        if side.limit(max_rows + 1).count() > max_rows:
-            raise ValueError(f"cross_pairs is for seed tables of at most {max_rows} rows")
-    return left.join(right, rule, "inner")
-
-
 def attach_scalar(df: DataFrame, lookup: DataFrame, out: str) -> DataFrame:
     """Attaches the single value of a one-column, at most one-row query to every row.
 

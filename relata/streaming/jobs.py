@@ -30,15 +30,9 @@ from relata.sources.tables import TABLE_SCHEMAS
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None,
-                file_glob: str | None = None) -> DataFrame:
-    """A table's files under ``path`` as a stream, with the table's declared schema.
-
-    ``file_glob`` picks the table's files when ``path`` holds several tables.
-    """
+def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table's files under ``path`` as a stream, with the table's declared schema."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
@@ -46,10 +40,14 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
 
 def source_stream(spark: SparkSession, base_dir: str, name: str, source_dir: str | None,
                   max_files_per_trigger: int | None) -> DataFrame:
-    """``source_dir`` holds only the table's files; otherwise ``<base_dir>/<name>.parquet`` is streamed."""
+    """``source_dir`` holds only the table's files; otherwise ``<base_dir>/<name>.parquet`` is streamed.
+
+    The table may be one file or a folder of part files. A stream takes a single file only by a pattern, so the name's
+    last letter is written as one.
+    """
     if source_dir:
         return read_stream(spark, source_dir, name, max_files_per_trigger)
-    return read_stream(spark, base_dir, name, max_files_per_trigger, file_glob=f"{name}.parquet")
+    return read_stream(spark, f"{base_dir}/{name}.parque[t]", name, max_files_per_trigger)
 
 
 def batch_folder_writer(out: str) -> BatchWriter:

@@ -126,14 +126,3 @@ def test_clustered_files_hold_disjoint_sorted_key_ranges(spark, tmp_path):
         .agg(F.min(F.lower("usua_username")).alias("lo"), F.max(F.lower("usua_username")).alias("hi")).collect())
     assert len(ranges) > 1
     assert all(prev[1] < nxt[0] for prev, nxt in zip(ranges, ranges[1:]))
-
-
-def test_cross_pairs_only_for_small_seed_tables(spark):
-    from relata.operators import cross_pairs
-
-    left = spark.createDataFrame([(1,), (2,), (3,)], "a int")
-    right = spark.createDataFrame([(1,), (5,)], "b int")
-    assert sorted(tuple(r) for r in cross_pairs(left, right, F.col("a") < F.col("b")).collect()) == [
-        (1, 5), (2, 5), (3, 5)]
-    with pytest.raises(ValueError):
-        cross_pairs(left, right, F.col("a") < F.col("b"), max_rows=2)

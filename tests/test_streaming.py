@@ -71,3 +71,11 @@ def test_streamed_quarantine_writes_every_row_once(spark, sf_small, tmp_path):
     total = spark.read.parquet(f"{sf_small}/maestra_delta.parquet").count()
     assert loadable == result["none"]
     assert loadable + quarantined == total
+
+
+def test_a_table_in_a_folder_streams_like_one_in_a_file(spark, sf_small, tmp_path):
+    for name, job in (("compras", jobs.stream_purchases_per_day), ("ofertas", jobs.stream_bid_leaders)):
+        table = spark.read.parquet(f"{sf_small}/{name}.parquet")
+        table.repartition(3).write.parquet(str(tmp_path / "folders" / f"{name}.parquet"))
+        from_file, from_folder = job(spark, sf_small).collect(), job(spark, str(tmp_path / "folders")).collect()
+        assert from_file and sorted(map(str, from_file)) == sorted(map(str, from_folder))
