@@ -140,6 +140,16 @@ def _short_lists(docs: DataFrame, text: str, n_words: int, percent: int) -> Data
     return common.mapInArrow(rarest, "list long, set_key long, n_shingles long, alone double")
 
 
+def pack_set(ids: np.ndarray) -> bytes:
+    """A sorted set as its steps, byte place by byte place: the upper places are mostly zero and compress to little."""
+    return np.diff(ids, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_set(stored: bytes) -> np.ndarray:
+    """The sorted set that ``pack_set`` stored."""
+    return np.cumsum(np.frombuffer(stored, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _sets(docs: DataFrame, text: str, n_words: int) -> DataFrame:
     """The whole sorted set of every distinct set_key among the rows."""
 
@@ -149,7 +159,7 @@ def _sets(docs: DataFrame, text: str, n_words: int) -> DataFrame:
                 ids, edges = shingle_sets(words(block, fold=True), n_words)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(set_keys(ids, edges).view(np.int64)),
-                     pa.array([ids[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())],
+                     pa.array([pack_set(ids[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())],
                     ["set_key", "ids"])
 
     return docs.select(text).mapInArrow(collect, "set_key long, ids binary").dropDuplicates(["set_key"])
@@ -237,18 +247,19 @@ def _links(pairs: DataFrame, sets: DataFrame, side: int, percent: int) -> DataFr
                                                  ["part", "set_key"])
 
     def probe(pair_rows: pa.Table, set_rows: pa.Table) -> pa.Table:
-        ids = dict(zip(set_rows.column("set_key").to_pylist(), set_rows.column("ids").to_pylist()))
+        ids = {key.as_py(): unpack_set(stored.as_buffer())
+               for key, stored in zip(set_rows.column("set_key"), set_rows.column("ids"))}
         both = [np.frombuffer(b"".join(pair_rows.column(c).to_pylist()), np.int64) for c in "ab"]
         a, b = both
         kept = np.zeros(len(a), bool)
         _, starts = np.unique(a, return_index=True)
         for start, end in zip(starts, np.append(starts[1:], len(a))):
-            query = np.frombuffer(ids[a[start]], np.uint64)
+            query = ids[a[start]]
             for at in range(start, end, PARTNERS_AT_ONCE):
                 to = min(at + PARTNERS_AT_ONCE, end)
                 partners = [ids[key] for key in b[at:to].tolist()]
-                sizes = np.array([len(x) // 8 for x in partners])
-                theirs = np.frombuffer(b"".join(partners), np.uint64)
+                sizes = np.array([len(x) for x in partners])
+                theirs = np.concatenate(partners)
                 hits = query[np.minimum(np.searchsorted(query, theirs), len(query) - 1)] == theirs
                 common = np.add.reduceat(hits, np.cumsum(sizes) - sizes, dtype=np.int64)
                 kept[at:to] = 100 * common >= percent * (len(query) + sizes - common)
