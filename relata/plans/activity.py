@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.functions.text import fold
+from relata.operators.joins import attach_scalar
+from relata.operators.keys import assign_keys
 from relata.sources.tables import read_table
 
 CODE = "Publicacion_Cod"
@@ -82,15 +84,36 @@ def single_sellers(src: DataFrame) -> DataFrame:
         F.when(company, F.col("_cuit")).otherwise(F.col("_dni").cast("string")).alias("seller"))
 
 
-def seller_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per seller: ratings received through purchases of its listings, mean stars and five-star share."""
+def seller_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid ratings with their purchase and the single seller of its listing."""
     src = read_table(spark, base_dir, "maestra", [CODE, "Publ_Empresa_Cuit", "Publ_Cli_Dni"])
-    purchases = _purchases(spark, base_dir).select("comp_id", "comp_idPublicacion").distinct()
+    purchases = read_table(spark, base_dir, "compras", ["comp_id", "comp_idPublicacion", "comp_fecha"]).distinct()
     ratings = read_table(spark, base_dir, "calificaciones", ["cali_id", "cali_cantEstrellas", "cali_idCompra"]) \
         .where(F.col("cali_cantEstrellas").between(1, 5))
-    rated = ratings.join(purchases, F.col("cali_idCompra") == F.col("comp_id")) \
+    return ratings.join(purchases, F.col("cali_idCompra") == F.col("comp_id")) \
         .join(single_sellers(src), F.col("comp_idPublicacion") == F.col("_code"))
-    return rated.groupBy("seller_kind", "seller").agg(
+
+
+def rank_sellers_by_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rated seller's rank within each quarter: by mean stars, then by number of ratings, then by seller.
+
+    All quarters are numbered in one distributed sort; a rank is the distance from its quarter's first number, so no
+    quarter has to fit into one task.
+    """
+    per_seller = seller_ratings(spark, base_dir).groupBy(
+        F.trunc("comp_fecha", "quarter").alias("quarter"), "seller_kind", "seller").agg(
+        F.count(F.lit(1)).alias("ratings"), F.avg(F.col("cali_cantEstrellas").cast("double")).alias("avg_stars"))
+    order = [F.asc("quarter"), F.desc("avg_stars"), F.desc("ratings"), F.asc("seller_kind"), F.asc("seller")]
+    numbered = assign_keys(per_seller, order, "_position", name="seller-ranks")
+    first = numbered.groupBy("quarter").agg(F.min("_position").alias("_first"))
+    return numbered.join(first, "quarter").select(
+        "quarter", "seller_kind", "seller", "ratings", "avg_stars",
+        (F.col("_position") - F.col("_first") + 1).cast("int").alias("rank"))
+
+
+def seller_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per seller: ratings received through purchases of its listings, mean stars and five-star share."""
+    return seller_ratings(spark, base_dir).groupBy("seller_kind", "seller").agg(
         F.count(F.lit(1)).alias("ratings"),
         F.avg(F.col("cali_cantEstrellas").cast("double")).alias("avg_stars"),
         (F.count_if(F.col("cali_cantEstrellas") == 5) / F.count(F.lit(1))).alias("five_star_share"))
@@ -162,12 +185,34 @@ def quarter(c: str):
     return F.concat(F.year(c).cast("string"), F.lit("-Q"), F.quarter(c).cast("string"))
 
 
+def unsold_units(stock: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Units each seller still has at the end of every quarter with purchases: ``period, entity, value``.
+
+    ``stock`` has one row per listing (``_code, entity, _stock``). All listings count, sold or not, and everything
+    sold up to the quarter's end is taken off, down to zero for an oversold listing. Only quarters in which a listing
+    sold carry a row for it; sellers add these up over time.
+    """
+    sold = purchases.groupBy(F.col("comp_idPublicacion").alias("_code"), quarter("comp_fecha").alias("period")).agg(
+        F.sum("comp_cantidad").alias("_sold"))
+    so_far = F.sum("_sold").over(Window.partitionBy("_code").orderBy("period"))
+    left = F.greatest(F.col("_stock") - F.col("_so_far"), F.lit(0))
+    left_before = F.greatest(F.col("_stock") - F.col("_so_far") + F.col("_sold"), F.lit(0))
+    taken = sold.withColumn("_so_far", so_far).join(stock, "_code").groupBy("entity", "period").agg(
+        F.sum(left_before - left).alias("_taken"))
+    quarters = sold.agg(F.collect_set("period"))
+    totals = stock.groupBy("entity").agg(F.sum(F.greatest(F.col("_stock"), F.lit(0))).alias("_total"))
+    every = attach_scalar(totals, quarters, "_periods").select("entity", "_total", F.explode("_periods").alias("period"))
+    taken_so_far = F.sum(F.coalesce("_taken", F.lit(0))).over(Window.partitionBy("entity").orderBy("period"))
+    return every.join(taken, ["entity", "period"], "left").select(
+        "period", "entity", (F.col("_total") - taken_so_far).cast("double").alias("value"))
+
+
 def seller_statistics(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    """The marketplace's statistical listing per calendar quarter, top ``k`` in each of five rankings.
+    """The marketplace's statistical listing per calendar quarter, top ``k`` in each of six rankings.
 
-    Rankings: sellers by units sold, sellers by invoiced amount, sellers by
-    unsold listing units (stock minus units sold), buyers by purchases, and
-    listings by bids. Each measure is first aggregated per (quarter, entity)
+    Rankings: sellers by units sold, by invoiced amount, by mean stars and by
+    units still unsold at the quarter's end, buyers by purchases, and listings
+    by bids. Each measure is first aggregated per (quarter, entity)
     with map-side partial aggregation; the per-quarter top-k then runs as a
     rank filter that Spark plans with a partial per-task limit before the
     shuffle, so no quarter is gathered whole.
@@ -194,12 +239,12 @@ def seller_statistics(spark: SparkSession, base_dir: str, k: int = 5) -> DataFra
         F.count(F.lit(1)).cast("double").alias("value")).withColumn("ranking", F.lit("listing_bids"))
     stock = src.where(F.col("Publicacion_Stock").isNotNull()).groupBy(F.col(CODE).alias("_code")).agg(
         F.max("Publicacion_Stock").alias("_stock"))
-    sold = purchases.groupBy(F.col("comp_idPublicacion").alias("_code"), quarter("comp_fecha").alias("period")).agg(
-        F.sum("comp_cantidad").alias("_sold"))
-    unsold = sold.join(stock, "_code").join(sellers, "_code").groupBy("period", "entity").agg(
-        F.sum(F.greatest(F.col("_stock") - F.col("_sold"), F.lit(0))).cast("double").alias("value")) \
-        .withColumn("ranking", F.lit("seller_unsold_units"))
-    allm = units.unionByName(billed).unionByName(buyers).unionByName(bids).unionByName(unsold)
+    unsold = unsold_units(stock.join(sellers, "_code"), purchases).withColumn("ranking", F.lit("seller_unsold_units"))
+    stars = seller_ratings(spark, base_dir).groupBy(
+        quarter("comp_fecha").alias("period"),
+        F.concat(F.when(F.col("seller_kind") == "company", F.lit("C")).otherwise(F.lit("P")), F.col("seller")).alias("entity")
+    ).agg(F.avg(F.col("cali_cantEstrellas").cast("double")).alias("value")).withColumn("ranking", F.lit("seller_stars"))
+    allm = units.unionByName(billed).unionByName(buyers).unionByName(bids).unionByName(unsold).unionByName(stars)
     w = Window.partitionBy("period", "ranking").orderBy(F.desc("value"), F.asc("entity"))
     ranked = allm.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("period", "ranking", F.col("rank").cast("int"), "entity", "value")

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from relata.functions.text import digits, fold, trimmed_length
 from relata.operators.joins import resolve_unique
 from relata.operators.keys import assign_keys
-from relata.plans.migration import DEFAULT_AS_OF, MigrationBuilder
 from relata.plans.integrity import write_tables
+from relata.plans.migration import DEFAULT_AS_OF
+from relata.plans.stored import StoredTables
 from relata.session import materialize, run_concurrently, scratch_path
-from relata.sources.tables import read_source, read_table
+from relata.sources.tables import read_table
 
 QUARANTINE_SCHEMA = "source string, id bigint, reason string"
 DESCRIPTION_LIMIT = 50
@@ -151,10 +152,6 @@ def split_invoice_lines(items: DataFrame, invoices: DataFrame) -> tuple[DataFram
 # ---------------------------------------------------------------- jobs
 
 
-def _migrated(spark: SparkSession, base_dir: str, as_of) -> MigrationBuilder:
-    return MigrationBuilder(read_source(spark, base_dir), as_of, stage=True)
-
-
 def load_payment_methods(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The payment method table from distinct invoice payment method names."""
     methods = build_payment_methods(read_table(spark, base_dir, "facturas"))
@@ -166,42 +163,59 @@ def _write(df: DataFrame, out_dir: str, table: str) -> DataFrame:
     return df.sparkSession.read.parquet(f"{out_dir}/{table}")
 
 
-def load_purchases(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Purchases linked to buyer and listing; unlinkable ones are set aside."""
-    m = _migrated(spark, base_dir, as_of)
-    loaded, _ = split_purchases(read_table(spark, base_dir, "compras"), m["Cliente"], m["Publicacion"])
-    return loaded
+def _store(parts: tuple[DataFrame, DataFrame], out_dir: str, source: str, table: str) -> DataFrame:
+    """Writes the loaded records to their table and the others, with their reason, to the quarantine of ``source``."""
+    loaded, quarantined = parts
+    quarantined.drop("source").write.mode("overwrite").parquet(f"{out_dir}/quarantine/source={source}")
+    return _write(loaded, out_dir, table)
+
+
+def _open(spark: SparkSession, base_dir: str, as_of, out_dir: str | None) -> StoredTables:
+    """The migrated tables under ``out_dir``, or built from the extract where it has none."""
+    return StoredTables(spark, base_dir, out_dir or scratch_path(spark, "exports"), as_of)
+
 
+def load_purchases(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Writes purchases linked to buyer and listing; unlinkable ones go to quarantine with their reason."""
+    m = _open(spark, base_dir, as_of, out_dir)
+    parts = split_purchases(read_table(spark, base_dir, "compras"), m["Cliente"], m["Publicacion"])
+    return _store(parts, m.target, "compras", "Compra")
 
-def load_bids(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Bids linked to bidder and listing; unlinkable ones are set aside."""
-    m = _migrated(spark, base_dir, as_of)
-    loaded, _ = split_bids(read_table(spark, base_dir, "ofertas"), m["Cliente"], m["Publicacion"])
-    return loaded
 
+def load_bids(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Writes bids linked to bidder and listing; unlinkable ones go to quarantine with their reason."""
+    m = _open(spark, base_dir, as_of, out_dir)
+    parts = split_bids(read_table(spark, base_dir, "ofertas"), m["Cliente"], m["Publicacion"])
+    return _store(parts, m.target, "ofertas", "Oferta")
 
-def load_ratings(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Ratings of loaded purchases by resolvable raters; invalid ones are set aside."""
-    m = _migrated(spark, base_dir, as_of)
-    purchases, _ = split_purchases(read_table(spark, base_dir, "compras"), m["Cliente"], m["Publicacion"])
-    loaded, _ = split_ratings(read_table(spark, base_dir, "calificaciones"), purchases, m["Cliente"])
-    return loaded
 
+def load_ratings(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Writes ratings of loadable purchases by resolvable raters; invalid ones go to quarantine with their reason."""
+    m = _open(spark, base_dir, as_of, out_dir)
+    clients = m["Cliente"]
+    purchases, _ = split_purchases(read_table(spark, base_dir, "compras"), clients, m["Publicacion"])
+    parts = split_ratings(read_table(spark, base_dir, "calificaciones"), purchases, clients)
+    return _store(parts, m.target, "calificaciones", "Calificacion")
 
-def load_invoices(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Invoices to sellers with payment method and billed user resolved; the rest set aside."""
-    m = _migrated(spark, base_dir, as_of)
+
+def load_invoices(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Writes invoices with payment method and billed user resolved, and the payment methods they name.
+
+    Other invoices go to quarantine with their reason.
+    """
+    m = _open(spark, base_dir, as_of, out_dir)
     facturas = read_table(spark, base_dir, "facturas")
-    methods = materialize(build_payment_methods(facturas), "MedioPago")
-    loaded, _ = split_invoices(facturas, methods, m["Empresa"], m["Cliente"])
-    return loaded
+    methods = _write(build_payment_methods(facturas), m.target, "MedioPago")
+    return _store(split_invoices(facturas, methods, m["Empresa"], m["Cliente"]), m.target, "facturas", "Factura")
 
 
-def load_invoice_lines(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Invoice lines of loaded invoices whose description fits."""
-    invoices = load_invoices(spark, base_dir, as_of)
-    loaded, _ = split_invoice_lines(read_table(spark, base_dir, "factura_items"), invoices)
-    return loaded
+def load_invoice_lines(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None
+                       ) -> DataFrame:
+    """Writes invoices and their lines whose description fits; other lines go to quarantine with their reason."""
+    target = out_dir or scratch_path(spark, "exports")
+    invoices = load_invoices(spark, base_dir, as_of, target)
+    parts = split_invoice_lines(read_table(spark, base_dir, "factura_items"), invoices)
+    return _store(parts, target, "factura_items", "ItemFactura")
 
 
 def load_application_exports(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None
@@ -209,11 +223,11 @@ def load_application_exports(spark: SparkSession, base_dir: str, as_of=DEFAULT_A
     """Loads all five exports into the six operational tables after the migration.
 
     Writes MedioPago, Compra, Oferta, Calificacion, Factura and ItemFactura
-    (replacing earlier output) and one quarantine table of (source, id,
-    reason). Returns loaded and quarantined counts per table.
+    (replacing earlier output) and one quarantine table of id and reason,
+    partitioned by source. Returns loaded and quarantined counts per table.
     """
-    target = out_dir or scratch_path(spark, "exports")
-    m = _migrated(spark, base_dir, as_of)
+    m = _open(spark, base_dir, as_of, out_dir)
+    target = m.target
     m.build(["Usuario", "Domicilio", "Rubro"])
     m.build(["Cliente", "Publicacion", "Empresa"])
     clients, listings, companies = m["Cliente"], m["Publicacion"], m["Empresa"]
@@ -238,7 +252,7 @@ def load_application_exports(spark: SparkSession, base_dir: str, as_of=DEFAULT_A
                    "Factura": q_invoices, "ItemFactura": q_lines}
     write_tables(loaded, target)
     quarantine = reduce(DataFrame.unionByName, [q for q in quarantined.values() if q is not None])
-    quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
+    quarantine.write.mode("overwrite").partitionBy("source").parquet(f"{target}/quarantine")
     frames = []
     for table, q in quarantined.items():
         n_loaded = spark.read.parquet(f"{target}/{table}").agg(F.count(F.lit(1)).alias("loaded"))

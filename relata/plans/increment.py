@@ -6,24 +6,26 @@ changed listings replace their earlier version, and changed e-mails are
 carried into the client table. Every comparison uses the folded text key the
 migration uses, so applying the same delta twice adds nothing.
 
-Restartable appends (:func:`apply_appends`) write each table's new rows for a
-delta to their own folder and then commit a marker; a resumed run skips
-committed appends and redoes uncommitted ones from the same snapshot, so no
-row is added twice.
+Every job takes ``out_dir``, the folder of the migrated tables, and changes the
+tables there. Tables that the folder lacks are first built from the first
+extract, so one load after another builds on what the earlier ones left.
+
+Restartable appends (:func:`apply_appends`) first write a delta's new rows with
+their ids to a folder of their own and then add those that the table lacks, so
+a resumed run adds the same rows, each once.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions.text import fold
 from relata.operators.keys import assign_keys, max_key
 from relata.plans import specs
-from relata.plans.integrity import table_violations, write_tables
+from relata.plans.integrity import table_violations
 from relata.plans.migration import (
     COMPANY_ROLE,
     DEFAULT_AS_OF,
@@ -31,7 +33,6 @@ from relata.plans.migration import (
     DEFAULT_PASSWORDS,
     LISTING_COLUMNS,
     Migration,
-    MigrationBuilder,
     address_candidates,
     address_columns,
     address_order,
@@ -48,7 +49,9 @@ from relata.plans.migration import (
 )
 from relata.functions.text import password_digest
 from relata.operators.joins import attach_scalar
-from relata.plans.quality import loadable_rows
+from relata.plans.parties import BUYER, COMPANY, PERSON_SELLER, presence
+from relata.plans.quality import loadable_rows, with_reasons
+from relata.plans.stored import StoredTables, is_written
 from relata.session import materialize, run_concurrently, scratch_path
 from relata.sources.tables import read_source
 
@@ -201,50 +204,78 @@ def classify_listings(first: DataFrame, delta: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def _inputs(spark: SparkSession, base_dir: str, as_of) -> tuple[DataFrame, DataFrame, MigrationBuilder]:
-    first = read_source(spark, base_dir, "maestra")
-    delta = materialize(loadable_rows(read_source(spark, base_dir, "maestra_delta")), "delta")
-    return first, delta, MigrationBuilder(first, as_of, stage=True)
+def _open(spark: SparkSession, base_dir: str, as_of, out_dir: str | None) -> tuple[StoredTables, DataFrame]:
+    """The stored tables and the loadable rows of the later extract."""
+    tables = StoredTables(spark, base_dir, out_dir or scratch_path(spark, "increment"), as_of)
+    return tables, materialize(loadable_rows(read_source(spark, base_dir, "maestra_delta")), "delta")
+
 
+def _add(tables: StoredTables, table: str, rows: DataFrame) -> DataFrame:
+    """Appends new rows to their stored table and returns them."""
+    added = materialize(conform(rows, table), f"new-{table}")
+    tables.append(table, added)
+    return added
 
-def append_new_users(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, delta_as_of=None) -> DataFrame:
-    """Users for company and person names first seen in the later extract, ids continuing."""
-    _, delta, m = _inputs(spark, base_dir, as_of)
-    return conform(new_users(m["Usuario"], delta, m["Rol"], delta_as_of or as_of), "Usuario")
 
+def append_new_users(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, delta_as_of=None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Appends users for company and person names first seen in the later extract; returns the new rows."""
+    tables, delta = _open(spark, base_dir, as_of, out_dir)
+    tables.ensure(["Rol", "Usuario"])
+    return _add(tables, "Usuario", new_users(tables["Usuario"], delta, tables["Rol"], delta_as_of or as_of))
 
-def append_new_addresses(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Addresses first seen in the later extract, ids continuing."""
-    _, delta, m = _inputs(spark, base_dir, as_of)
-    return conform(new_addresses(m["Domicilio"], delta), "Domicilio")
 
+def append_new_addresses(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None
+                         ) -> DataFrame:
+    """Appends addresses first seen in the later extract; returns the new rows."""
+    tables, delta = _open(spark, base_dir, as_of, out_dir)
+    tables.ensure(["Domicilio"])
+    return _add(tables, "Domicilio", new_addresses(tables["Domicilio"], delta))
 
-def append_new_categories(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Categories first seen in the later extract, ids continuing."""
-    _, delta, m = _inputs(spark, base_dir, as_of)
-    return conform(new_categories(m["Rubro"], delta), "Rubro")
 
+def append_new_categories(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None
+                          ) -> DataFrame:
+    """Appends categories first seen in the later extract; returns the new rows."""
+    tables, delta = _open(spark, base_dir, as_of, out_dir)
+    tables.ensure(["Rubro"])
+    return _add(tables, "Rubro", new_categories(tables["Rubro"], delta))
 
-def append_new_tiers(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Tiers whose codes first appear in the later extract."""
-    _, delta, m = _inputs(spark, base_dir, as_of)
-    return conform(new_tiers(m["Visibilidad"], delta), "Visibilidad")
 
+def append_new_tiers(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None
+                     ) -> DataFrame:
+    """Appends tiers whose codes first appear in the later extract; returns the new rows."""
+    tables, delta = _open(spark, base_dir, as_of, out_dir)
+    tables.ensure(["Visibilidad"])
+    return _add(tables, "Visibilidad", new_tiers(tables["Visibilidad"], delta))
 
-def upsert_listings(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, delta_as_of=None) -> DataFrame:
-    """The listing table with the later extract's company listings merged in."""
-    _, delta, m = _inputs(spark, base_dir, as_of)
-    users = materialize(m["Usuario"].unionByName(new_users(m["Usuario"], delta, m["Rol"], delta_as_of or as_of)),
-                        "Usuario")
-    categories = materialize(m["Rubro"].unionByName(new_categories(m["Rubro"], delta)), "Rubro")
-    return conform(merged_listings(m["Publicacion"], build_listings(delta, users, categories)), "Publicacion")
 
+def upsert_listings(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, delta_as_of=None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Rewrites the listing table with the later extract's company listings merged in, and returns it.
+
+    The users and categories that the new listings name are appended first.
+    """
+    tables, delta = _open(spark, base_dir, as_of, out_dir)
+    tables.ensure(["Rol", "Usuario", "Rubro", "Publicacion"])
+    _add(tables, "Usuario", new_users(tables["Usuario"], delta, tables["Rol"], delta_as_of or as_of))
+    _add(tables, "Rubro", new_categories(tables["Rubro"], delta))
+    listings = build_listings(delta, tables["Usuario"], tables["Rubro"])
+    merged = materialize(conform(merged_listings(tables["Publicacion"], listings), "Publicacion"), "Publicacion")
+    tables.replace("Publicacion", merged)
+    return merged
 
-def update_client_emails(spark: SparkSession, base_dir: str) -> DataFrame:
-    """National ids whose single e-mail changed between the extracts: dni, old_mail, new_mail."""
-    first = read_source(spark, base_dir, "maestra")
-    delta = loadable_rows(read_source(spark, base_dir, "maestra_delta"))
-    return changed_emails(first, delta)
+
+def update_client_emails(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None
+                         ) -> DataFrame:
+    """Carries changed e-mails into the client table; returns them as dni, old_mail, new_mail.
+
+    Changed are the e-mails of national ids with a single one in each extract, the two differing.
+    """
+    tables, delta = _open(spark, base_dir, as_of, out_dir)
+    changes = materialize(changed_emails(read_source(spark, base_dir, "maestra"), delta), "emails")
+    tables.ensure(["Cliente"])
+    tables.replace("Cliente", materialize(apply_emails(tables["Cliente"], changes), "Cliente"))
+    return changes
 
 
 def listing_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -252,107 +283,92 @@ def listing_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return classify_listings(read_source(spark, base_dir, "maestra"), read_source(spark, base_dir, "maestra_delta"))
 
 
-def ambiguous_address_keys(existing: DataFrame, delta: DataFrame) -> DataFrame:
-    """(folded street, number) keys that several distinct addresses would share after the delta."""
-    text = ["domi_calle", "domi_depto", "domi_codPostal"]
-    columns = [*text, "domi_nro", "domi_piso"]
-    candidates = address_columns(address_candidates(delta)).select(*columns)
-    tuples = candidates.unionByName(existing.select(*columns)) \
-        .where(F.col("domi_calle").isNotNull() & F.col("domi_nro").isNotNull()) \
-        .select(*[fold(c).alias(c) for c in text], "domi_nro", "domi_piso").distinct()
-    return tuples.groupBy(F.col("domi_calle").alias("_street"), F.col("domi_nro").alias("_number")) \
-        .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_street", "_number")
-
-
-def set_aside_ambiguous(existing_addresses: DataFrame, delta: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Splits delta rows into those whose parties can be linked and those with a party on an ambiguous key.
-
-    A party on a street and number that several addresses share would make
-    the address lookup of its client or company fail, so an incremental load
-    creates no client or company from such rows (reason ``address_ambiguous``)
-    instead of failing as a whole; their users, addresses and listings still load.
+def set_aside_ambiguous(addresses: DataFrame, delta: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Takes the parties off the delta rows whose street and number several addresses share.
+
+    The address lookup of their client or company would fail. Returns the rows with only the other parties present,
+    and the parties taken off: kind, document, street, number, reason (``address_ambiguous``).
     """
-    keys = ambiguous_address_keys(existing_addresses, delta).withColumn("_hit", F.lit(True))
+    keys = addresses.where(F.col("domi_calle").isNotNull() & F.col("domi_nro").isNotNull()) \
+        .groupBy(fold("domi_calle").alias("_street"), F.col("domi_nro").alias("_number")) \
+        .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_street", "_number", F.lit(True).alias("_hit"))
+    keys = materialize(keys, "ambiguous-addresses")
+    roles = (BUYER, PERSON_SELLER, COMPANY)
     flagged = delta
-    hits = []
-    for i, role in enumerate(("Cli", "Publ_Cli", "Publ_Empresa")):
-        present = F.col(f"{role}_Cuit" if role == "Publ_Empresa" else f"{role}_Dni").isNotNull()
-        k = keys.select(F.col("_street").alias(f"_s{i}"), F.col("_number").alias(f"_n{i}"),
-                        F.col("_hit").alias(f"_hit{i}"))
-        flagged = flagged.join(k, (fold(f"{role}_Dom_Calle") == F.col(f"_s{i}"))
-                               & (F.col(f"{role}_Nro_Calle") == F.col(f"_n{i}")) & present, "left") \
-            .drop(f"_s{i}", f"_n{i}")
-        hits.append(F.coalesce(F.col(f"_hit{i}"), F.lit(False)))
-    flagged = materialize(flagged.withColumn("_ambiguous", hits[0] | hits[1] | hits[2])
-                          .drop("_hit0", "_hit1", "_hit2"), "delta-checked")
-    return (flagged.where(~F.col("_ambiguous")).drop("_ambiguous"),
-            flagged.where(F.col("_ambiguous")).drop("_ambiguous"))
-
-
-def increment_tables(m: MigrationBuilder, first: DataFrame, delta: DataFrame, as_of=None,
-                     party_rows: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All tables after applying a loadable delta: appended entities, merged listings, new parties, e-mails.
-
-    New clients and companies come from ``party_rows`` (by default the whole
-    delta); everything else from the delta.
+    for role in roles:
+        hit = keys.select("_street", "_number", F.col("_hit").alias(f"_hit_{role}"))
+        flagged = flagged.join(hit, (fold(f"{role}_Dom_Calle") == F.col("_street"))
+                               & (F.col(f"{role}_Nro_Calle") == F.col("_number")), "left").drop("_street", "_number")
+    flagged = materialize(flagged, "delta-parties")
+    left_out = reduce(DataFrame.unionByName, [
+        flagged.where(F.col(f"_hit_{role}") & F.col(presence(role)).isNotNull()).select(
+            F.lit("company" if role == COMPANY else "person").alias("kind"),
+            F.col(presence(role)).cast("string").alias("document"), F.col(f"{role}_Dom_Calle").alias("street"),
+            F.col(f"{role}_Nro_Calle").alias("number"), F.lit("address_ambiguous").alias("reason"))
+        for role in roles]).distinct()
+    kept = flagged.withColumns({presence(role): F.when(F.col(f"_hit_{role}").isNull(), F.col(presence(role)))
+                                for role in roles})
+    return kept.select(*delta.columns), left_out
+
+
+def increment_tables(tables: StoredTables, first: DataFrame, delta: DataFrame, as_of=None
+                     ) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The seven tables that a loadable delta changes, as they are afterwards, and the parties left out.
+
+    Entities are appended, listings merged, e-mails carried over, and clients and companies added for documents that
+    are new. Nothing is written to the stored tables.
     """
-    party_rows = delta if party_rows is None else party_rows
-    m.build(["Usuario", "Domicilio", "Rubro", "Visibilidad"])
-    # The four appends and the three base tables that depend on the keyed ones build side by side.
-    appended = run_concurrently({
-        "Usuario": lambda: materialize(m["Usuario"].unionByName(new_users(m["Usuario"], delta, m["Rol"], as_of)),
-                                       "Usuario"),
-        "Domicilio": lambda: materialize(m["Domicilio"].unionByName(new_addresses(m["Domicilio"], delta)),
-                                         "Domicilio"),
-        "Rubro": lambda: materialize(m["Rubro"].unionByName(new_categories(m["Rubro"], delta)), "Rubro"),
-        "Visibilidad": lambda: materialize(m["Visibilidad"].unionByName(new_tiers(m["Visibilidad"], delta)),
-                                           "Visibilidad"),
-        "Cliente": lambda: m["Cliente"],
-        "Empresa": lambda: m["Empresa"],
-        "Publicacion": lambda: m["Publicacion"],
+    def extended(name: str, new: DataFrame) -> DataFrame:
+        return materialize(tables[name].unionByName(new), name)
+
+    after = run_concurrently({
+        "Usuario": lambda: extended("Usuario", new_users(tables["Usuario"], delta, tables["Rol"], as_of)),
+        "Domicilio": lambda: extended("Domicilio", new_addresses(tables["Domicilio"], delta)),
+        "Rubro": lambda: extended("Rubro", new_categories(tables["Rubro"], delta)),
+        "Visibilidad": lambda: extended("Visibilidad", new_tiers(tables["Visibilidad"], delta)),
     })
-    users, addresses, categories, tiers = (appended[t] for t in ("Usuario", "Domicilio", "Rubro", "Visibilidad"))
-    listings = merged_listings(m["Publicacion"], build_listings(delta, users, categories))
-    changes = changed_emails(first, delta)
-    clients = apply_emails(m["Cliente"], changes)
-    doc_key = ["clie_tipoDocumento", "clie_documento"]
-    new_clients = build_clients(party_rows, users, addresses, as_of).join(clients.select(*doc_key), doc_key,
-                                                                          "left_anti")
-    companies = m["Empresa"]
-    company_key = ["empr_tipoDocumento", "empr_documento"]
-    new_companies = build_companies(party_rows, users, addresses).join(companies.select(*company_key),
-                                                                       company_key, "left_anti")
-    tables = {s.name: m[s.name] for s in specs.TABLES}
-    tables.update({"Usuario": users, "Domicilio": addresses, "Rubro": categories, "Visibilidad": tiers})
-    tables.update(run_concurrently({
-        "Publicacion": lambda: materialize(listings, "Publicacion"),
+    users, addresses = after["Usuario"], after["Domicilio"]
+    parties, left_out = set_aside_ambiguous(addresses, delta)
+    clients = apply_emails(tables["Cliente"], changed_emails(first, delta))
+    companies = tables["Empresa"]
+    client_key, company_key = ["clie_tipoDocumento", "clie_documento"], ["empr_tipoDocumento", "empr_documento"]
+    new_clients = build_clients(parties, users, addresses, as_of) \
+        .join(clients.select(*client_key), client_key, "left_anti")
+    new_companies = build_companies(parties, users, addresses) \
+        .join(companies.select(*company_key), company_key, "left_anti")
+    listings = build_listings(delta, users, after["Rubro"])
+    after |= run_concurrently({
+        "Publicacion": lambda: materialize(merged_listings(tables["Publicacion"], listings), "Publicacion"),
         "Cliente": lambda: materialize(clients.unionByName(new_clients), "Cliente"),
         "Empresa": lambda: materialize(companies.unionByName(new_companies), "Empresa"),
-    }))
-    return tables
+    })
+    known = after["Cliente"].select(F.lit("person").alias("kind"), F.col("clie_documento").alias("document")) \
+        .unionByName(after["Empresa"].select(F.lit("company").alias("kind"), F.col("empr_documento").alias("document")))
+    return after, left_out.join(known, ["kind", "document"], "left_anti")
 
 
 def migrate_increment(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, delta_as_of=None,
-                      out_dir: str | None = None) -> DataFrame:
+                      out_dir: str | None = None, delta_id: str = "maestra_delta") -> DataFrame:
     """Loads the later extract into the migrated tables: quarantine, append, merge, check and write.
 
-    Returns per table: rows before, rows after, violations after, and whether
-    the tables were written (only when nothing is violated).
+    Rows that cannot load go to ``quarantine/delta=<delta_id>`` with all their reasons, and parties that get no client
+    or company because their address is ambiguous to ``parties_left_out/delta=<delta_id>``. Returns per table: rows
+    before, rows after, violations after, and whether the tables were written (only when nothing is violated).
     """
-    first, delta, m = _inputs(spark, base_dir, as_of)
-    m.build(["Usuario", "Domicilio", "Rubro", "Visibilidad"])
-    party_rows, _ = set_aside_ambiguous(m["Domicilio"], delta)
-    before = {s.name: m[s.name] for s in specs.TABLES}
-    after = increment_tables(m, first, delta, delta_as_of or as_of, party_rows)
-    report = table_violations(Migration(after))
+    tables = StoredTables(spark, base_dir, out_dir or scratch_path(spark, "increment"), as_of)
+    tables.ensure()
+    tagged = materialize(with_reasons(read_source(spark, base_dir, "maestra_delta")), "delta")
+    tagged.where(F.size("reasons") > 0).write.mode("overwrite") \
+        .parquet(f"{tables.target}/quarantine/delta={delta_id}")
+    delta = tagged.where(F.size("reasons") == 0).drop("reasons")
+    before = run_concurrently({s.name: tables[s.name].count for s in specs.TABLES})
+    changed, left_out = increment_tables(tables, read_source(spark, base_dir), delta, delta_as_of or as_of)
+    left_out.write.mode("overwrite").parquet(f"{tables.target}/parties_left_out/delta={delta_id}")
+    report = table_violations(Migration({s.name: changed.get(s.name, tables[s.name]) for s in specs.TABLES}))
     clean = all(v == 0 for _, v in report.values())
-    target = out_dir or scratch_path(spark, "increment")
     if clean:
-        write_tables({name: conform(df, name) for name, df in after.items()}, target)
-    counts = {r["table"]: r["n"] for r in reduce(DataFrame.unionByName, [
-        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("table"), "n") for name, df in before.items()
-    ]).collect()}
-    rows = [(s.name, int(counts[s.name]), int(report[s.name][0]), int(report[s.name][1]), clean) for s in specs.TABLES]
+        run_concurrently({name: (lambda name=name, df=df: tables.replace(name, df)) for name, df in changed.items()})
+    rows = [(s.name, before[s.name], *report[s.name], clean) for s in specs.TABLES]
     return spark.createDataFrame(rows, "table string, rows_before bigint, rows_after bigint, violations bigint, "
                                        "written boolean")
 
@@ -362,88 +378,36 @@ def migrate_increment(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, d
 APPEND_ORDER = ("Usuario", "Domicilio", "Rubro", "Visibilidad")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
-def current_table(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """A table as committed: its base rows plus every committed append."""
-    base = spark.read.parquet(f"{target}/{table}")
-    log = f"{target}/_appends"
-    if not _exists(spark, f"{log}/commits"):
-        return base
-    committed = spark.read.parquet(f"{log}/commits").where(F.col("table") == table).select("delta").distinct()
-    parts = [base]
-    for row in committed.collect():
-        parts.append(spark.read.parquet(f"{log}/{row['delta']}/{table}"))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def apply_appends(spark: SparkSession, target: str, delta: DataFrame, delta_id: str, as_of=None,
-                  stop_after: int | None = None) -> DataFrame:
-    """Appends the delta's new users, addresses, categories and tiers to the tables under ``target``.
-
-    For each table in order: a committed append of this delta is skipped;
-    otherwise its new rows are computed against the table as committed before
-    this delta, written to ``_appends/<delta_id>/<table>`` (replacing any
-    partial attempt), and committed by appending one row to the commit log.
-    ``stop_after`` ends the run after that many tables, as an interruption
-    would. Returns (table, added) for the tables done so far.
+def apply_appends(tables: StoredTables, delta: DataFrame, delta_id: str, as_of=None, stop_after: int | None = None
+                  ) -> DataFrame:
+    """Appends the delta's new users, addresses, categories and tiers to the stored tables.
+
+    Each table's new rows are first written with their ids to ``_appends/<delta_id>/<table>``; a completed folder is
+    never computed again. Then those whose id the table lacks are added to it, which makes a repeated or interrupted
+    append harmless. ``stop_after`` ends the run after that many tables, as an interruption would. Returns (table,
+    added) for the tables done so far.
     """
-    log = f"{target}/_appends"
-
-    def committed(table: str) -> bool:
-        if not _exists(spark, f"{log}/commits"):
-            return False
-        return spark.read.parquet(f"{log}/commits").where(
-            (F.col("table") == table) & (F.col("delta") == delta_id)).limit(1).count() > 0
-
-    def before(table: str) -> DataFrame:
-        base = spark.read.parquet(f"{target}/{table}")
-        if not _exists(spark, f"{log}/commits"):
-            return base
-        others = spark.read.parquet(f"{log}/commits").where(
-            (F.col("table") == table) & (F.col("delta") != delta_id)).select("delta").distinct().collect()
-        return reduce(DataFrame.unionByName, [base] + [spark.read.parquet(f"{log}/{r['delta']}/{table}")
-                                                       for r in others])
-
-    roles = spark.read.parquet(f"{target}/Rol")
+    spark = tables.spark
     builders = {
-        "Usuario": lambda t: new_users(t, delta, roles, as_of),
+        "Usuario": lambda t: new_users(t, delta, tables["Rol"], as_of),
         "Domicilio": lambda t: new_addresses(t, delta),
         "Rubro": lambda t: new_categories(t, delta),
         "Visibilidad": lambda t: new_tiers(t, delta),
     }
-    results = []
-    for i, table in enumerate(APPEND_ORDER):
-        if stop_after is not None and i >= stop_after:
-            break
-        path = f"{log}/{delta_id}/{table}"
-        if not committed(table):
-            conform(builders[table](before(table)), table).write.mode("overwrite").parquet(path)
-            spark.createDataFrame([(delta_id, table)], "delta string, table string") \
-                .write.mode("append").parquet(f"{log}/commits")
-        added = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("added"))
-        results.append(added.select(F.lit(table).alias("table"), "added"))
-    if not results:
-        return spark.createDataFrame([], "table string, added bigint")
+    results = [spark.createDataFrame([], "table string, added bigint")]
+    for table in APPEND_ORDER[:stop_after]:
+        path = f"{tables.target}/_appends/{delta_id}/{table}"
+        if not is_written(spark, path):
+            conform(builders[table](tables[table]), table).write.mode("overwrite").parquet(path)
+        new = spark.read.parquet(path)
+        tables.append(table, new.join(tables[table], list(specs.SPECS[table].key), "left_anti"))
+        results.append(new.agg(F.count(F.lit(1)).alias("added")).select(F.lit(table).alias("table"), "added"))
     return reduce(DataFrame.unionByName, results)
 
 
 def resume_increment(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, delta_as_of=None,
                      out_dir: str | None = None, delta_id: str = "maestra_delta") -> DataFrame:
-    """Runs (or resumes) the restartable appends of the later extract into migrated tables.
-
-    When ``out_dir`` holds no migrated tables yet they are written first.
-    """
-    target = out_dir or scratch_path(spark, "resume")
-    if not _exists(spark, f"{target}/Usuario"):
-        m = MigrationBuilder(read_source(spark, base_dir, "maestra"), as_of, stage=True)
-        for table in ("Rol", *APPEND_ORDER):
-            conform(m[table], table).write.mode("overwrite").parquet(f"{target}/{table}")
-    delta = materialize(loadable_rows(read_source(spark, base_dir, "maestra_delta")), "delta")
-    return apply_appends(spark, target, delta, delta_id, delta_as_of or as_of)
+    """Runs (or resumes) the restartable appends of the later extract into the migrated tables."""
+    tables, delta = _open(spark, base_dir, as_of, out_dir)
+    tables.ensure(["Rol", *APPEND_ORDER])
+    return apply_appends(tables, delta, delta_id, delta_as_of or as_of)

@@ -40,10 +40,14 @@ def _any(conds: list[Column]) -> Column:
 
 
 def postal_code_bad(c: Column) -> Column:
-    """A postal code that is neither NULL, blank, nor a signed integer that fits 32 bits."""
-    as_number = F.trim(c).try_cast("decimal(38,0)")
-    integer = c.rlike(r"^\s*[+-]?[0-9]+\s*$") & as_number.isNotNull() & as_number.between(INT_MIN, INT_MAX)
-    return c.isNotNull() & ~is_blank(c) & ~F.coalesce(integer, F.lit(False))
+    """A postal code that is neither NULL, blank, nor an optionally signed integer."""
+    return c.isNotNull() & ~is_blank(c) & ~c.rlike(r"^\s*[+-]?[0-9]+\s*$")
+
+
+def postal_code_too_large(c: Column) -> Column:
+    """An integer postal code that does not fit 32 bits."""
+    return c.rlike(r"^\s*[+-]?[0-9]+\s*$") & ~F.coalesce(
+        F.trim(c).try_cast("decimal(38,0)").between(INT_MIN, INT_MAX), F.lit(False))
 
 
 def reason_flags(src: DataFrame) -> dict[str, Column]:
@@ -118,6 +122,12 @@ def quarantine_source_rows(spark: SparkSession, base_dir: str, source: str = "ma
     return per_reason.unionByName(none).select("reason", F.col("rows").cast("bigint"))
 
 
+def quarantine_report(spark: SparkSession, base_dir: str, source: str = "maestra_delta") -> DataFrame:
+    """Every row of an extract that cannot load, as given, with its reasons in one text, for correcting the source."""
+    tagged = with_reasons(read_source(spark, base_dir, source)).where(F.size("reasons") > 0)
+    return tagged.select(*SOURCE_COLUMNS, F.concat_ws(", ", "reasons").alias("reasons"))
+
+
 # ---------------------------------------------------------------- conversions
 
 
@@ -128,7 +138,8 @@ def conform_source_types(spark: SparkSession, base_dir: str, source: str = "maes
     for role in (BUYER, PERSON_SELLER, COMPANY):
         present = F.col(presence(role)).isNotNull()
         postal = F.col(f"{role}_Cod_Postal")
-        checks.append((f"{role}_Cod_Postal", postal, present & postal_code_bad(postal)))
+        checks.append((f"{role}_Cod_Postal", postal,
+                       present & (postal_code_bad(postal) | postal_code_too_large(postal))))
         number = F.col(f"{role}_Nro_Calle")
         checks.append((f"{role}_Nro_Calle", number.cast("string"),
                        present & ~number.between(INT_MIN, INT_MAX)))
@@ -274,6 +285,7 @@ __all__ = [
     "conform_source_types",
     "loadable_rows",
     "person_usernames",
+    "quarantine_report",
     "quarantine_source_rows",
     "reason_counts",
     "source_null_profile",

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from relata.functions.text import company_username, fold, person_username
 from relata.plans.quality import LOADABLE, REASONS, with_reasons
-from relata.session import scratch_path
+from relata.session import materialize, scratch_path
 from relata.sources.tables import TABLE_SCHEMAS
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -149,12 +149,27 @@ def username_updates(rows: DataFrame) -> DataFrame:
         F.min("n.u").alias("usua_username"))
 
 
+def new_username_writer(out: str) -> BatchWriter:
+    """Writes each username once: when it is first seen, and again only when a smaller spelling replaces it.
+
+    A group that merely met further rows is left out, by comparison with what earlier batches wrote.
+    """
+    write_batch = batch_folder_writer(out)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        earlier = read_batches(df.sparkSession, out, "usua_idRol int, folded string, usua_username string")
+        known = earlier.where(F.col("batch") < batch_id).select(df.columns)
+        write_batch(materialize(df.join(known, df.columns, "left_anti"), "usernames"), batch_id)
+
+    return write
+
+
 def stream_new_usernames(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                          source_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The company and person usernames of all extract rows seen so far, one per role and folded name."""
     out, checkpoint = _dirs(spark, out_dir, "usernames")
     stream = source_stream(spark, base_dir, "maestra", source_dir, max_files_per_trigger)
-    run_until_caught_up(username_updates(stream), batch_folder_writer(out), checkpoint)
+    run_until_caught_up(username_updates(stream), new_username_writer(out), checkpoint)
     updates = read_batches(spark, out, "usua_idRol int, folded string, usua_username string")
     return latest_per_key(updates, ["usua_idRol", "folded"], ["usua_username"]).select(
         F.col("usua_idRol").cast("int"), "usua_username")

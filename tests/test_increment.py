@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from relata.plans import increment
 from relata.plans.migration import MigrationBuilder, conform
 from relata.plans.quality import loadable_rows
+from relata.plans.stored import StoredTables
 from relata.sources.tables import read_source
 
 AS_OF = "2017-01-01 00:00:00"
@@ -42,35 +43,58 @@ def test_upsert_keeps_one_row_per_code_and_is_idempotent(spark, sf_small):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, conform(first, "Publicacion").collect()))
 
 
-def tables(spark, target):
-    return {t: sorted(map(tuple, increment.current_table(spark, target, t).collect())) for t in increment.APPEND_ORDER}
+def stored(spark, target, tables=increment.APPEND_ORDER):
+    return {t: sorted(map(str, spark.read.parquet(f"{target}/{t}").collect())) for t in tables}
 
 
 def test_resumed_appends_equal_an_uninterrupted_run(spark, sf_small, tmp_path):
-    whole = str(tmp_path / "whole")
+    whole, stopped = str(tmp_path / "whole"), str(tmp_path / "stopped")
     added = {r["table"]: r["added"] for r in increment.resume_increment(spark, sf_small, out_dir=whole).collect()}
-    fresh = str(tmp_path / "fresh")
-    m = MigrationBuilder(read_source(spark, sf_small), AS_OF, stage=True)
-    for table in ("Rol", *increment.APPEND_ORDER):
-        conform(m[table], table).write.parquet(f"{fresh}/{table}")
+    tables = StoredTables(spark, sf_small, stopped, AS_OF)
+    tables.ensure(["Rol", *increment.APPEND_ORDER])
+    before = stored(spark, stopped)
     delta = loadable_rows(read_source(spark, sf_small, "maestra_delta"))
-    increment.apply_appends(spark, fresh, delta, "maestra_delta", AS_OF, stop_after=2)
-    # A partial, uncommitted attempt at the third table, as a crash mid-write would leave it.
-    conform(m["Rubro"], "Rubro").limit(1).write.parquet(f"{fresh}/_appends/maestra_delta/Rubro")
-    resumed = {r["table"]: r["added"] for r in
-               increment.apply_appends(spark, fresh, delta, "maestra_delta", AS_OF).collect()}
-    assert resumed == added
-    assert tables(spark, fresh) == tables(spark, whole)
-    increment.apply_appends(spark, fresh, delta, "maestra_delta", AS_OF).collect()
-    assert tables(spark, fresh) == tables(spark, whole)
-
-
-def test_increment_sets_aside_rows_on_ambiguous_addresses(spark, sf_medium):
-    m = MigrationBuilder(read_source(spark, sf_medium), AS_OF, stage=True)
-    delta = loadable_rows(read_source(spark, sf_medium, "maestra_delta"))
-    kept, aside = increment.set_aside_ambiguous(m["Domicilio"], delta)
-    assert kept.count() + aside.count() == delta.count()
-    assert increment.ambiguous_address_keys(m["Domicilio"], kept).count() == 0
+    increment.apply_appends(tables, delta, "maestra_delta", AS_OF, stop_after=2)
+    # Half of the third table's new rows, as a stop in the middle of the append would leave it.
+    staged = increment.new_categories(tables["Rubro"], delta)
+    conform(staged, "Rubro").write.parquet(f"{stopped}/_appends/maestra_delta/Rubro")
+    tables.append("Rubro", staged.limit(1))
+    for _ in range(2):
+        resumed = increment.resume_increment(spark, sf_small, out_dir=stopped)
+        assert {r["table"]: r["added"] for r in resumed.collect()} == added
+        assert stored(spark, stopped) == stored(spark, whole)
+    assert all(len(rows) == len(before[t]) + added[t] for t, rows in stored(spark, whole).items())
+
+
+def test_appends_and_changes_are_found_in_the_stored_tables(spark, sf_small, tmp_path):
+    target = str(tmp_path)
+    new = increment.append_new_users(spark, sf_small, out_dir=target).collect()
+    assert new and set(map(str, new)) <= set(stored(spark, target, ["Usuario"])["Usuario"])
+    assert increment.append_new_users(spark, sf_small, out_dir=target).count() == 0
+    merged = increment.upsert_listings(spark, sf_small, out_dir=target)
+    assert stored(spark, target, ["Publicacion"])["Publicacion"] == sorted(map(str, merged.collect()))
+    changed = {str(r["dni"]): r["new_mail"] for r in
+               increment.update_client_emails(spark, sf_small, out_dir=target).collect()}
+    mails = {r["clie_documento"]: r["clie_mail"] for r in spark.read.parquet(f"{target}/Cliente").collect()}
+    assert changed and changed == {dni: mails[dni] for dni in changed}
+
+
+def test_every_delta_row_and_party_is_loaded_or_recorded(spark, sf_medium, tmp_path):
+    target = str(tmp_path)
+    first = {r["table"]: r for r in increment.migrate_increment(spark, sf_medium, out_dir=target).collect()}
+    assert all(r["written"] for r in first.values())
+    delta = read_source(spark, sf_medium, "maestra_delta")
+    loadable = loadable_rows(delta)
+    assert spark.read.parquet(f"{target}/quarantine").count() + loadable.count() == delta.count()
+    left_out = {(r["kind"], r["document"]) for r in spark.read.parquet(f"{target}/parties_left_out").collect()}
+    known = {("person", r[0]) for r in spark.read.parquet(f"{target}/Cliente").select("clie_documento").collect()} \
+        | {("company", r[0]) for r in spark.read.parquet(f"{target}/Empresa").select("empr_documento").collect()}
+    wanted = {("company" if c == "Publ_Empresa_Cuit" else "person", str(r[0]))
+              for c in ("Cli_Dni", "Publ_Cli_Dni", "Publ_Empresa_Cuit")
+              for r in loadable.select(c).distinct().collect() if r[0] is not None}
+    assert left_out and wanted <= known | left_out and not known & left_out
+    again = {r["table"]: r for r in increment.migrate_increment(spark, sf_medium, out_dir=target).collect()}
+    assert all(r["rows_before"] == r["rows_after"] == first[t]["rows_after"] for t, r in again.items())
 
 
 def test_increment_adds_what_the_append_jobs_add(spark, sf_small):

@@ -19,3 +19,11 @@ def test_quarantine_splits_every_row_once(spark, sf_small, tmp_path):
                   .groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert all(counts[r] == per_reason.get(r, 0) for r in quality.REASONS)
     assert quarantined.where(F.size("reasons") == 0).count() == 0
+
+
+def test_the_report_names_each_reason_as_often_as_it_counts(spark, sf_small):
+    counted = {r["reason"]: r["rows"] for r in quality.quarantine_source_rows(spark, sf_small).collect()}
+    report = quality.quarantine_report(spark, sf_small).collect()
+    assert report
+    for reason in quality.REASONS:
+        assert sum(reason in r["reasons"].split(", ") for r in report) == counted[reason]

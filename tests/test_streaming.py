@@ -56,6 +56,13 @@ def test_usernames_survive_split_and_restart(spark, sf_small, tmp_path):
     check(spark, sf_small, tmp_path, "stream_new_usernames", "maestra", jobs.stream_new_usernames)
 
 
+def test_usernames_are_emitted_once_unless_a_smaller_spelling_comes(spark, sf_small, tmp_path):
+    run_in_two_sittings(spark, sf_small, "maestra", jobs.stream_new_usernames, tmp_path).collect()
+    emitted = spark.read.parquet(str(tmp_path / "out" / "updates"))
+    assert emitted.select("batch").distinct().count() > 1
+    assert emitted.count() == emitted.select("usua_idRol", "folded", "usua_username").distinct().count()
+
+
 def test_quarantine_counts_survive_split_and_restart(spark, sf_small, tmp_path):
     check(spark, sf_small, tmp_path, "stream_quarantine_source_rows", "maestra_delta",
           jobs.stream_quarantine_source_rows)
