@@ -25,8 +25,10 @@ def distinct_folded(df: DataFrame, text_columns: Sequence[str], other_columns: S
 
     Rows group by the folded text and the exact other columns; each group keeps
     its smallest spelling (code-point order) of the text columns, taken as one
-    tuple so that the kept spellings come from one source row.
+    tuple so that the kept spellings come from one source row. Exact repeats
+    go first, in a hash aggregate, since the smallest text is found by sorting.
     """
+    df = df.select(*text_columns, *other_columns).distinct()
     keys = [fold(c).alias(f"_fold_{i}") for i, c in enumerate(text_columns)] + [F.col(c) for c in other_columns]
     agg = df.groupBy(*keys).agg(F.min(F.struct(*[F.col(c) for c in text_columns])).alias("_spelling"))
     return agg.select(*[F.col(f"_spelling.{c}").alias(c) for c in text_columns], *other_columns)
@@ -48,10 +50,13 @@ def mode_per_key(df: DataFrame, keys: Sequence[str], value: Column | str, count_
     ``<prefix>_total`` (sum of counts) and ``<prefix>_tied``.
 
     The per-key window runs over pre-aggregated rows, at most one per distinct
-    value of the key, never over raw rows.
+    value of the key, never over raw rows. Rows are counted per exact value
+    before the values are folded, which keeps the first pass a hash aggregate.
     """
-    v = col_(value)
-    measure = count_expr if count_expr is not None else F.count(F.lit(1))
+    v, measure = col_(value), count_expr
+    if count_expr is None:
+        df = df.groupBy(*keys, v.alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+        v, measure = F.col("_value"), F.sum("_rows")
     counts = df.groupBy(*keys, fold(v).alias("_f")).agg(measure.alias("_n"), F.min(v).alias("_s"))
     top = counts.withColumn("_max", F.max("_n").over(Window.partitionBy(*keys)))
     winner = F.min(F.struct((-F.col("_n")).alias("neg"), F.col("_f").isNull().alias("null_last"),

@@ -8,6 +8,8 @@ third of all rows still yields one edge per row, not a quadratic number.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +70,8 @@ def trade_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 SCORE_WEIGHTS = {"same_mail": 0.4, "same_name": 0.3, "same_address": 0.2, "name_similarity": 0.1}
 SCORE_THRESHOLD = 0.5
+BLOCKING_KEYS = (("name_key",), ("mail_key",), ("address_key",),
+                 ("name_key", "mail_key"), ("name_key", "address_key"), ("mail_key", "address_key"))
 
 
 def person_keys(src: DataFrame) -> DataFrame:
@@ -84,14 +88,17 @@ def person_keys(src: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(keys: DataFrame) -> DataFrame:
-    """Pairs (dni, hub): each record against the smallest other national id sharing one of its keys.
+    """Pairs (dni, hub): each record against the smallest other national id sharing one of its keys, or two of them.
 
-    One block per key value; every member is paired with the block's smallest
-    id only, so a block of n ids yields n - 1 pairs rather than n * (n - 1) / 2.
+    One block per value of a key and of each two keys; every member is paired
+    with the block's smallest id only, so a block of n ids yields n - 1 pairs
+    rather than n * (n - 1) / 2. Two shared keys make a likely duplicate, so
+    people who share two always meet in the pairs of one block.
     """
     pairs = None
-    for key in ("name_key", "mail_key", "address_key"):
-        members = keys.where(F.col(key).isNotNull()).select("dni", F.col(key).alias("_k")).distinct()
+    for key in BLOCKING_KEYS:
+        members = keys.where(reduce(lambda x, y: x & y, [F.col(k).isNotNull() for k in key])) \
+            .select("dni", F.struct(*key).alias("_k")).distinct()
         hubs = members.groupBy("_k").agg(F.min("dni").alias("hub"))
         p = members.join(hubs, "_k").where(F.col("dni") != F.col("hub")).select(
             F.col("hub").alias("dni_a"), F.col("dni").alias("dni_b"))

@@ -17,21 +17,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def violations_report(m: Migration) -> DataFrame:
-    """Per table: rows, and rows breaking at least one rule (key, NOT NULL, length, range, reference).
-
-    All tables' row flags are stacked and counted in one grouped aggregate.
-    """
-    spark = next(iter(m.tables.values())).sparkSession
-    flags = _union([row_flags(m[spec.name], spec, m.tables).select(F.lit(spec.name).alias("table"), "_bad")
-                    for spec in specs.TABLES])
-    counts = flags.groupBy("table").agg(F.count(F.lit(1)).alias("rows"), F.count_if("_bad").alias("violations"))
-    names = spark.createDataFrame([(i, s.name) for i, s in enumerate(specs.TABLES)], "_pos int, table string")
-    return names.join(counts, "table", "left").orderBy("_pos").select(
-        "table", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
-
-
 def table_violations(m: Migration) -> dict[str, tuple[int, int]]:
     """(rows, violations) per table, counted by one small job per table, run side by side."""
     def count(spec):

@@ -89,17 +89,6 @@ def loadable_rows(src: DataFrame) -> DataFrame:
     return with_reasons(src).where(F.size("reasons") == 0).drop("reasons")
 
 
-def reason_counts(src: DataFrame) -> DataFrame:
-    """Rows per reason plus 'none', zero counts included; a row with several reasons counts under each."""
-    flags = reason_flags(src)
-    loadable = ~reduce(lambda a, b: a | b, flags.values())
-    aggs = [F.count_if(flag).alias(name) for name, flag in flags.items()] + [F.count_if(loadable).alias(LOADABLE)]
-    names = [*flags.keys(), LOADABLE]
-    stack = ", ".join(f"'{n}', `{n}`" for n in names)
-    return src.agg(*aggs).select(F.expr(f"stack({len(names)}, {stack}) as (reason, rows)")) \
-        .select("reason", F.col("rows").cast("bigint"))
-
-
 def split_extract(src: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Writes the loadable rows and the quarantined rows (with their reasons) under ``out_dir``."""
     tagged = with_reasons(src)
@@ -287,7 +276,6 @@ __all__ = [
     "person_usernames",
     "quarantine_report",
     "quarantine_source_rows",
-    "reason_counts",
     "source_null_profile",
     "source_repeat_profile",
     "split_extract",

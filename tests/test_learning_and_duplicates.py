@@ -58,13 +58,14 @@ def test_star_predictions_are_accurate_on_held_out_ratings(spark):
 
 
 def brute_force_pairs(records):
-    """Every id paired with the smallest other id sharing a name, e-mail or address key."""
+    """Every id paired with the smallest other id sharing a name, e-mail or address key, or the same two of them."""
     pairs = set()
-    for key in ("name_key", "mail_key", "address_key"):
+    single = ("name_key", "mail_key", "address_key")
+    for key in [(k,) for k in single] + list(itertools.combinations(single, 2)):
         blocks = {}
         for r in records:
-            if r[key] is not None:
-                blocks.setdefault(r[key], set()).add(r["dni"])
+            if all(r[k] is not None for k in key):
+                blocks.setdefault(tuple(r[k] for k in key), set()).add(r["dni"])
         for ids in blocks.values():
             hub = min(ids)
             pairs |= {(hub, d) for d in ids if d != hub}
@@ -86,3 +87,17 @@ def test_candidate_pairs_match_brute_force(spark):
     scored = {(r["dni_a"], r["dni_b"]): r for r in entities.score_pairs(keys, entities.candidate_pairs(keys)).collect()}
     assert scored[(1, 2)]["same_mail"] and scored[(1, 2)]["score"] >= 0.5
     assert all(a < b for a, b in itertools.chain(got))
+
+
+def test_people_sharing_two_keys_meet_though_smaller_ids_hold_each(spark):
+    # Made-up people: 1 has the name and 2 the address that 8 and 9 share.
+    people = [
+        row(buyer(1, "Ana", "Paz"), Publicacion_Cod=1),
+        row(buyer(2, "Eva", "Sol", Cli_Nro_Calle=77), Publicacion_Cod=2),
+        row(buyer(8, "Ana", "Paz", Cli_Nro_Calle=77), Publicacion_Cod=3),
+        row(buyer(9, "Ana", "Paz", Cli_Nro_Calle=77), Publicacion_Cod=4),
+    ]
+    keys = entities.person_keys(source(spark, people))
+    scored = {(r["dni_a"], r["dni_b"]): r["score"] for r in
+              entities.score_pairs(keys, entities.candidate_pairs(keys)).collect()}
+    assert scored[(8, 9)] >= entities.SCORE_THRESHOLD
