@@ -151,7 +151,10 @@ def unpack_set(stored: bytes) -> np.ndarray:
 
 
 def _sets(docs: DataFrame, text: str, n_words: int) -> DataFrame:
-    """The whole sorted set of every distinct set_key among the rows."""
+    """The whole sorted set of every row, each set_key once.
+
+    Sets are large, so they are shuffled to drop repeats only where some rows do repeat.
+    """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +165,10 @@ def _sets(docs: DataFrame, text: str, n_words: int) -> DataFrame:
                      pa.array([pack_set(ids[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())],
                     ["set_key", "ids"])
 
-    return docs.select(text).mapInArrow(collect, "set_key long, ids binary").dropDuplicates(["set_key"])
+    sets = materialize(docs.select(text).mapInArrow(collect, "set_key long, ids binary"), "sets")
+    if sets.groupBy("set_key").count().where("count > 1").isEmpty():
+        return sets
+    return materialize(sets.dropDuplicates(["set_key"]), "sets")
 
 
 def _typical(lists: DataFrame) -> DataFrame:
@@ -287,8 +293,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     searched = materialize(searched.distinct(), "searched")
     if searched.count() <= SMALL_TABLE_ROWS:
         searched = F.broadcast(searched)
-    sets = materialize(_sets(source.join(searched, source.id.eqNullSafe(searched.id), "left_semi"), "text", n_words),
-                       "sets")
+    sets = _sets(source.join(searched, source.id.eqNullSafe(searched.id), "left_semi"), "text", n_words)
 
     side = max(2, round(packed.partitions_for(docs) ** 0.4))
     typical = materialize(_typical(lists), "typical")
