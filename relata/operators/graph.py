@@ -4,8 +4,10 @@ Alternates the large-star and small-star rounds of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (SoCC 2014): every round is an aggregate
 (the smallest neighbour of each node) and a join back to the edges, so no
 component is ever gathered into one task, and hot nodes are pre-aggregated
-map-side. Each round's edges are written to the checkpoint area, which cuts
-the lineage and lets a lost executor resume from the last round. The rounds
+map-side. Edges and smallest neighbours are written to the checkpoint area
+before they are joined. This cuts the lineage, lets a lost executor resume
+from the last step, and lets adaptive execution split the join at a hot node,
+which it does only for inputs that come straight from a shuffle. The rounds
 stop when every edge joins a node to the root of a star.
 """
 
@@ -30,12 +32,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
     smallest = both.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
+    smallest = materialize(smallest, "smallest")
     out = both.where(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("x"), F.col("m").alias("y"))
     return _oriented(out, "x", "y")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    smallest = materialize(edges.groupBy("a").agg(F.min("b").alias("m")), "smallest")
     moved = edges.join(smallest, "a").select(F.col("b").alias("x"), F.col("m").alias("y"))
     own = smallest.select(F.col("a").alias("x"), F.col("m").alias("y"))
     return _oriented(moved.unionByName(own), "x", "y")
@@ -61,7 +64,8 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     current = materialize(_oriented(edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()), src, dst),
                           "components")
     while not _is_star_forest(current):
-        current = materialize(_small_star(_large_star(current)), "components")
+        current = materialize(_large_star(current), "components")
+        current = materialize(_small_star(current), "components")
     parent = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.join(parent, "node", "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
