@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relata.functions.text import fold, trimmed_length
+from relata.operators.joins import flag_known
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
@@ -94,12 +95,12 @@ def row_flags(df: DataFrame, spec, parents: Mapping[str, DataFrame] | None = Non
     repeated = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_pk_n")).where(F.col("_pk_n") > 1).withColumn("_pk_rep", F.lit(True))
     flagged = keyed.join(repeated.select(*names, "_pk_rep"), names, "left")
     bad = bad | F.coalesce(F.col("_pk_rep"), F.lit(False))
+    known = []
     for ref in spec.references:
         parent = parents.get(ref.parent)
         if parent is None:
             continue
-        # An EXISTS subquery plans as an existence join: no distinct on the
-        # parent ids and no multiplication of child rows.
-        found = parent.where(F.col(ref.parent_column) == F.col(ref.column).outer()).exists()
-        bad = bad | (F.col(ref.column).isNotNull() & ~found)
-    return flagged.withColumn("_bad", bad).drop(*[d for d in [*names, "_pk_rep"] if d in flagged.columns])
+        known.append(f"_known_{ref.column}")
+        flagged = flag_known(flagged, ref.column, parent, ref.parent_column, known[-1])
+        bad = bad | (F.col(ref.column).isNotNull() & ~F.col(known[-1]))
+    return flagged.withColumn("_bad", bad).drop(*[d for d in [*names, *known, "_pk_rep"] if d in flagged.columns])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions.text import digits, fold, trimmed_length
-from relata.operators.joins import resolve_unique
+from relata.operators.joins import flag_known, resolve_unique
 from relata.operators.keys import assign_keys
 from relata.plans.integrity import write_tables
 from relata.plans.migration import DEFAULT_AS_OF
@@ -36,14 +36,6 @@ def first_reason(checks: list[tuple[str, Column]]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
-def flag_known(df: DataFrame, column: str, ids: DataFrame, id_column: str, flag: str) -> DataFrame:
-    """Adds ``flag``: true when ``column`` equals one of ``ids``' distinct ``id_column`` values."""
-    keys = ids.select(F.col(id_column).alias("_known_id")).where(F.col("_known_id").isNotNull()).distinct() \
-        .withColumn(flag, F.lit(True))
-    joined = df.join(keys, F.col(column) == F.col("_known_id"), "left").drop("_known_id")
-    return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
 def resolve_person(df: DataFrame, national_id: str, clients: DataFrame, out: str) -> DataFrame:
     """The user of a national id: the one clie_idUsuario of all clients with that document, else NULL."""
     return resolve_unique(df, clients, digits(national_id), "clie_documento", "clie_idUsuario", out)

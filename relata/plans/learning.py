@@ -13,10 +13,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions.text import fold, trimmed_length
+from relata.session import materialize
 from relata.sources.tables import read_source, read_table
 
 HASH_FEATURES = 1 << 18
@@ -54,41 +55,45 @@ def predict(model: PipelineModel, rows: DataFrame, out: str) -> DataFrame:
 # ---------------------------------------------------------------- listing categories
 
 
-def listing_titles(src: DataFrame) -> DataFrame:
-    """Distinct (code, title, category) of an extract."""
-    return src.select(F.col("Publicacion_Cod").alias("code"), F.col("Publicacion_Descripcion").alias("title"),
-                      F.col("Publicacion_Rubro_Descripcion").alias("category")).distinct()
+def described_listings(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row per listing code: ``text`` (title and product text) and ``category``, NULL unless it is valid.
 
-
-def suggest_categories(listings: DataFrame, known: DataFrame) -> DataFrame:
-    """Suggested category for every listing whose category is missing, too long or unknown.
-
-    ``known`` holds the valid categories as ``_folded, spelling``; listings with
-    a known folded category train the model.
+    A category is valid when all rows of the listing name the same one (folded), neither blank nor over 30 characters.
+    """
+    exact = rows.select(F.col("Publicacion_Cod").alias("code"), F.col("Publicacion_Descripcion").alias("title"),
+                        F.col("Publicacion_Rubro_Descripcion").alias("spelling")).distinct()
+    fits = F.coalesce((fold("spelling") != "") & (trimmed_length("spelling") <= CATEGORY_LIMIT), F.lit(False))
+    listings = exact.groupBy("code").agg(
+        F.min("title").alias("title"), F.min(fits).alias("fits"), F.min(fold("spelling")).alias("category"),
+        F.max(fold("spelling")).alias("other"))
+    texts = texts.groupBy(F.col("fich_cod").alias("code")).agg(F.min("fich_texto").alias("description"))
+    return listings.join(texts, "code", "left").select(
+        "code", F.concat_ws(" ", "title", "description").alias("text"),
+        F.when(F.col("fits") & (F.col("category") == F.col("other")), F.col("category")).alias("category"))
+
+
+def suggest_categories(listings: DataFrame, held_out: Column) -> DataFrame:
+    """A category for every listing that is held out or has none, learned from the others.
+
+    Returns code, held_out, category. A listing without text gets the most frequent category. Where no listing has a
+    category to learn from, there is nothing to suggest and the result is empty.
     """
-    valid = F.col("category").isNotNull() & (trimmed_length("category") <= CATEGORY_LIMIT)
-    tagged = listings.withColumn("_folded", F.when(valid, fold("category"))) \
-        .join(known.select("_folded", F.lit(True).alias("_known")), "_folded", "left")
-    labeled = tagged.where(F.col("_known").isNotNull() & F.col("title").isNotNull())
-    targets = tagged.where(F.col("_known").isNull()).select(
-        "code", "title", "category", F.coalesce("title", F.lit("")).alias("_text"))
-    model = fit(labeled.select(F.col("title").alias("_text"), F.col("_folded").alias("_label_value")),
-                "_text", "_label_value")
-    predicted = predict(model, targets, "_suggested")
-    return predicted.join(known.select(F.col("_folded").alias("_suggested"), "spelling"), "_suggested", "left") \
-        .select("code", "title", "category", F.col("spelling").alias("suggested_category"), "confidence")
+    listings = materialize(listings.withColumn("held_out", held_out), "listings")
+    known = listings.where(~F.col("held_out") & F.col("category").isNotNull())
+    wanted = listings.where(F.col("held_out") | F.col("category").isNull()).select("code", "held_out", "text")
+    if known.isEmpty():
+        return wanted.where(F.lit(False)).select("code", "held_out", F.lit("").alias("category"))
+    model = fit(known.select("text", F.col("category").alias("_label_value")), "text", "_label_value")
+    return predict(model, wanted, "category").select("code", "held_out", "category")
 
 
 def predict_listing_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Suggests a category for listings of both extracts whose category is missing or invalid."""
-    first = read_source(spark, base_dir, "maestra")
-    delta = read_source(spark, base_dir, "maestra_delta")
-    listings = listing_titles(first).unionByName(listing_titles(delta)).distinct()
-    valid = F.col("Publicacion_Rubro_Descripcion").isNotNull() & (
-        trimmed_length("Publicacion_Rubro_Descripcion") <= CATEGORY_LIMIT)
-    known = first.where(valid).groupBy(fold("Publicacion_Rubro_Descripcion").alias("_folded")).agg(
-        F.min("Publicacion_Rubro_Descripcion").alias("spelling"))
-    return suggest_categories(listings, known)
+    """Suggests a category for listings of both extracts whose category is missing or invalid.
+
+    Listings whose code is divisible by 5 are held out: they get a suggestion too, to measure how good those are.
+    """
+    rows = read_source(spark, base_dir, "maestra").unionByName(read_source(spark, base_dir, "maestra_delta"))
+    return suggest_categories(described_listings(rows, read_table(spark, base_dir, "fichas")), F.col("code") % 5 == 0)
 
 
 # ---------------------------------------------------------------- rating stars

@@ -6,6 +6,8 @@ from __future__ import annotations
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from relata.plans import entities, learning
 from tests.sources import buyer, row, seller, source
 
@@ -27,18 +29,25 @@ def titles(rng, n):
 
 
 def test_category_suggestions_are_accurate_on_held_out_listings(spark):
-    rng = random.Random(3)
-    rows = titles(rng, 400)
-    held_out = {code: category for code, _, category in rows if code % 5 == 0}
-    listings = spark.createDataFrame(
-        [(code, title, None if code % 5 == 0 else category) for code, title, category in rows]
-        + [(9001, None, None), (9002, "algo sin categoría", "Una categoría demasiado larga para la columna")],
-        "code long, title string, category string")
-    known = spark.createDataFrame([(c.lower(), c) for c in WORDS], "_folded string, spelling string")
-    got = {r["code"]: r["suggested_category"] for r in learning.suggest_categories(listings, known).collect()}
-    assert 9001 in got and 9002 in got
-    correct = sum(got[c] == held_out[c] for c in held_out)
-    assert correct / len(held_out) >= 0.9
+    rows = titles(random.Random(3), 400)
+    held_out = {code: category.lower() for code, _, category in rows if code % 5 == 0}
+    odd = [(9001, None, None), (9002, "algo sin categoría", "Una categoría demasiado larga para la columna"),
+           (9003, "olla", "Cocina"), (9003, "olla", "Libros"), (9004, "olla", " ")]
+    listings = source(spark, [row(Publicacion_Cod=code, Publicacion_Descripcion=title, Publicacion_Rubro_Descripcion=c)
+                              for code, title, c in rows + odd + rows[:50]])
+    texts = spark.createDataFrame([(9001, "novela de autor"), (1, None)], "fich_cod long, fich_texto string")
+    described = learning.described_listings(listings, texts)
+    got = learning.suggest_categories(described, F.col("code") % 5 == 0).collect()
+    suggested = {r["code"]: r["category"] for r in got}
+    assert len(got) == len(suggested) and set(suggested) == set(held_out) | {9001, 9002, 9003, 9004}
+    assert suggested[9001] == "libros" and set(suggested.values()) <= {c.lower() for c in WORDS}
+    assert sum(suggested[c] == held_out[c] for c in held_out) / len(held_out) >= 0.9
+
+
+def test_nothing_is_suggested_without_a_category_to_learn_from(spark):
+    rows = source(spark, [row(Publicacion_Cod=1, Publicacion_Rubro_Descripcion=None)])
+    texts = spark.createDataFrame([], "fich_cod long, fich_texto string")
+    assert learning.suggest_categories(learning.described_listings(rows, texts), F.col("code") % 5 == 0).count() == 0
 
 
 def test_star_predictions_are_accurate_on_held_out_ratings(spark):
