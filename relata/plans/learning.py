@@ -1,7 +1,7 @@
 """Text classifiers for fields the extracts leave missing or invalid.
 
 Both jobs train a Spark ML pipeline (tokenizer, hashed term frequencies, IDF,
-multinomial naive Bayes) on the rows whose label is valid and predict the
+naive Bayes) on the rows whose label is valid and predict the
 rest. Fitting is a few distributed aggregation passes; the only state that
 reaches the driver is the model (one weight per hashed term and class), whose
 size is fixed by the hash width and the number of classes, not by the data.
@@ -24,20 +24,20 @@ HASH_FEATURES = 1 << 18
 CATEGORY_LIMIT = 30
 
 
-def text_classifier(text: str, label: str) -> Pipeline:
-    """Tokens (letters and digits, lower-cased), hashed TF-IDF, multinomial naive Bayes."""
+def text_classifier(text: str, label: str, kind: str = "multinomial") -> Pipeline:
+    """Tokens (letters and digits, lower-cased), hashed TF-IDF, naive Bayes of the given kind."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol=text, outputCol="_tokens", pattern="[^\\p{L}\\p{N}]+", toLowercase=True),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=HASH_FEATURES),
         IDF(inputCol="_tf", outputCol="_features"),
-        StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc"),
-        NaiveBayes(featuresCol="_features", labelCol="_label", modelType="multinomial", smoothing=1.0,
+        StringIndexer(inputCol=label, outputCol="_label", stringOrderType="frequencyDesc"),
+        NaiveBayes(featuresCol="_features", labelCol="_label", modelType=kind, smoothing=1.0,
                    predictionCol="_prediction", probabilityCol="_probability", rawPredictionCol="_raw"),
     ])
 
 
-def fit(labeled: DataFrame, text: str, label: str) -> PipelineModel:
-    return text_classifier(text, label).fit(labeled)
+def fit(labeled: DataFrame, text: str, label: str, kind: str = "multinomial") -> PipelineModel:
+    return text_classifier(text, label, kind).fit(labeled)
 
 
 def predict(model: PipelineModel, rows: DataFrame, out: str) -> DataFrame:
@@ -76,14 +76,15 @@ def suggest_categories(listings: DataFrame, held_out: Column) -> DataFrame:
     """A category for every listing that is held out or has none, learned from the others.
 
     Returns code, held_out, category. A listing without text gets the most frequent category. Where no listing has a
-    category to learn from, there is nothing to suggest and the result is empty.
+    category to learn from, there is nothing to suggest and the result is empty. Categories differ much in size, and
+    complement naive Bayes does not favour the large ones.
     """
     listings = materialize(listings.withColumn("held_out", held_out), "listings")
     known = listings.where(~F.col("held_out") & F.col("category").isNotNull())
     wanted = listings.where(F.col("held_out") | F.col("category").isNull()).select("code", "held_out", "text")
     if known.isEmpty():
         return wanted.where(F.lit(False)).select("code", "held_out", F.lit("").alias("category"))
-    model = fit(known.select("text", F.col("category").alias("_label_value")), "text", "_label_value")
+    model = fit(known.select("text", F.col("category").alias("_label_value")), "text", "_label_value", "complement")
     return predict(model, wanted, "category").select("code", "held_out", "category")
 
 
