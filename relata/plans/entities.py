@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from relata.operators.graph import connected_components
 from relata.plans.parties import person_records
+from relata.session import materialize
 from relata.sources.tables import read_source
 
 
@@ -61,8 +62,8 @@ def trade_components(spark: SparkSession, base_dir: str) -> DataFrame:
     links = pairs.where(F.col("buyer").isNotNull() & F.col("seller").isNotNull()).distinct()
     edges = links.select(F.col("buyer").alias("src"), F.col("seller").alias("dst")).unionByName(
         parties.select(F.col("p").alias("src"), F.col("p").alias("dst")))
-    components = connected_components(edges, "src", "dst")
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    components = materialize(connected_components(edges, "src", "dst"), "components")
+    sizes = materialize(components.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "sizes")
     return components.join(sizes, "component").select(F.col("node").alias("party"), "component", "size")
 
 
