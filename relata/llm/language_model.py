@@ -1,12 +1,12 @@
-"""An interpolated modified Kneser-Ney model of word pairs, counted in Spark and read from memory-mapped arrays.
+"""An interpolated modified Kneser-Ney model of three words, counted in Spark and read from memory-mapped arrays.
 
-Words are folded to lower case (A-Z) and every text closes with an end token. Counting partitions the word pairs by
-the second word's hash, so each partition knows its words' counts and the number of different words before them. It
-stores them as sorted arrays in a shared folder. Scoring tasks map these files, look their tokens up by binary search and
-share the pages with all other tasks of their machine.
+Words are folded to lower case (A-Z) and every text closes with an end token. Counting partitions the triples by their
+first two words, so each partition knows all that follows these, and then the pairs by their second word, so each knows its
+words' counts and the number of different words before them. They are stored as sorted arrays in a shared folder. Scoring
+tasks map these files, look their tokens up by binary search and share the pages with all other tasks of their machine.
 
-Pairs seen fewer than ``LEAST_PAIRS`` times count in all statistics but are not stored; the probability they leave
-goes to the lower order, so the distribution still sums to one. The folder must be one that all machines have mounted.
+Every triple and pair is stored, those seen once without a count; where two words were seen once, the word after them
+stands beside their key. The folder must be one that all machines have mounted.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from relata.llm import packed
 from relata.llm.words import Spans, mix, per_text, text_blocks, words
 from relata.session import scratch_path
 
-LEAST_PAIRS = 2
-PAIRS_AT_ONCE = 4_000_000
+TOKENS_AT_ONCE = 4_000_000
 BEGIN, END = np.uint64(0x2545F4914F6CDD1D), np.uint64(0xD6E8FEB86659FD93)
+FOLLOWED = ["total", "ones", "twos", "more"]
 _HALF = np.uint64(32)
 
 
@@ -41,13 +41,20 @@ def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (word >> _HALF << _HALF) | (mix(before * np.uint64(3) + word) >> _HALF)
 
 
-def _tokens(found: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's words and its end token, the token before each, and where each text's tokens begin."""
+def _contexts(earlier: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """A 64-bit name for two words in a row."""
+    return mix(earlier * np.uint64(3) + before)
+
+
+def _tokens(found: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's words and its end token, the token before each, the two before it, and where each text begins."""
     token = np.insert(found.hash, found.offsets[1:], END)
     offsets = found.offsets + np.arange(len(found.offsets))
     before = np.append(BEGIN, token[:-1])[: len(token)]
     before[offsets[:-1]] = BEGIN
-    return token, before, offsets
+    earlier = np.append(BEGIN, before[:-1])[: len(token)]
+    earlier[offsets[:-1]] = BEGIN
+    return token, before, earlier, offsets
 
 
 def _totals(keys: list[np.ndarray], *values: np.ndarray) -> list[np.ndarray]:
@@ -72,6 +79,59 @@ def _save(folder: str, part: int, **arrays: np.ndarray) -> None:
         os.replace(draft, f"{folder}/{name}-{part:06d}.npy")
 
 
+def _squeeze(places: np.ndarray) -> bytes:
+    """Small numbers, compressed byte by byte: first the lowest byte of each, then the next."""
+    return pa.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unsqueeze(data: pa.Buffer, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd"), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
+def _pack_words(part: np.ndarray, words: list[np.ndarray], **counts: np.ndarray) -> pa.RecordBatch:
+    """One row per part, for parts in ascending order. A row lists its different words once and then their places."""
+    ids, first = np.unique(part, return_index=True)
+    rows = []
+    for a, b in zip(first, np.append(first[1:], len(part))):
+        names, places = np.unique(np.concatenate([word[a:b] for word in words]), return_inverse=True)
+        rows.append([names.tobytes(), _squeeze(places),
+                     *(values[a:b].tobytes() for values in counts.values())])
+    columns = [pa.array(column, pa.binary()) for column in zip(*rows)] or [pa.array([], pa.binary())] * (2 + len(counts))
+    return pa.RecordBatch.from_arrays([pa.array(ids.astype(np.int32)), *columns], ["part", "names", "places", *counts])
+
+
+def _unpack_words(batches: Iterator[pa.RecordBatch], n_words: int, **kinds: type) -> tuple[int, list[np.ndarray]]:
+    """The part of this task, -1 without rows, and all its words and counts, column by column."""
+    part, found = -1, [[np.zeros(0, kind)] for kind in [np.uint64] * n_words + [*kinds.values()]]
+    for batch in batches:
+        for row in zip(*(batch.column(name) for name in ("part", "names", "places", *kinds))):
+            part, names = row[0].as_py(), np.frombuffer(row[1].as_buffer(), np.uint64)
+            values = [np.frombuffer(x.as_buffer(), kind) for x, kind in zip(row[3:], kinds.values())]
+            places = _unsqueeze(row[2].as_buffer(), n_words * len(values[0]))
+            for column, more in zip(found, [*names[places].reshape(n_words, -1), *values]):
+                column.append(more)
+    return part, [np.concatenate(column) for column in found]
+
+
+def _follower(word: np.ndarray) -> np.ndarray:
+    """A short name for the only word that follows a context."""
+    return (mix(word) >> _HALF).astype(np.uint32)
+
+
+def _by_count(key: str, keys: np.ndarray, total: np.ndarray, **others: np.ndarray) -> dict[str, np.ndarray]:
+    """Arrays to store for sorted keys: those with a total of 1 need no numbers."""
+    once = total == 1
+    numbers = {name: values[~once].astype(np.uint32) for name, values in others.items()}
+    return {f"{key}_once": keys[once], key: keys[~once], f"{key}_total": total[~once].astype(np.uint64)} | {
+        f"{key}_{name}": values for name, values in numbers.items()}
+
+
+def _followed(owner: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
+    """For each distinct owner: its total, and how many of its followers were counted once, twice and more often."""
+    return _totals([owner], times, times == 1, times == 2, times > 2)
+
+
 def _spectrum(counts: np.ndarray) -> list[int]:
     return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
 
@@ -98,48 +158,63 @@ def train(texts: DataFrame, text: str = "text") -> str:
     folder, parts = shared_folder(texts, "language-model"), packed.partitions_for(texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        waiting: list[tuple[np.ndarray, ...]] = []
 
         def flush() -> pa.RecordBatch:
-            word, before = (np.concatenate(x) for x in zip(*waiting))
-            word, before, times = _totals([word, before], np.ones(len(word), np.uint8))
+            word, before, earlier = (np.concatenate(x) for x in zip(*waiting))
+            part, before, earlier, word, times = _totals(
+                [_part(_contexts(earlier, before), parts), before, earlier, word], np.ones(len(word), np.uint8))
             waiting.clear()
-            return packed.pack(_part(word, parts), word=word, before=before, times=times.astype(np.uint32))
+            return _pack_words(part, [word, before, earlier], times=times.astype(np.uint32))
 
         for batch in batches:
             for block in text_blocks(batch.column(text)):
-                waiting.append(_tokens(words(block, fold=True))[:2])
-                if sum(len(x[0]) for x in waiting) > PAIRS_AT_ONCE:
+                waiting.append(_tokens(words(block, fold=True))[:3])
+                if sum(len(x[0]) for x in waiting) > TOKENS_AT_ONCE:
                     yield flush()
         if waiting:
             yield flush()
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = packed.unpack(batches, word=np.uint64, before=np.uint64, times=np.uint32)
-        if not len(got["part"]):
+    def merge_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, (word, before, earlier, times) = _unpack_words(batches, 3, times=np.uint32)
+        if part < 0:
+            return
+        context, word, before, times = _totals([_contexts(earlier, before), word, before], times)
+        owner, total, ones, twos, more = _followed(context, times)
+        lone = np.repeat(total == 1, ones + twos + more)
+        keys = _pair_keys(word[~lone], context[~lone])
+        order = np.argsort(keys)
+        _save(folder, part, spectrum=np.array(_spectrum(times)), context_follower=_follower(word[lone]),
+              **_by_count("triple", keys[order], times[~lone][order]),
+              **_by_count("context", owner, total, ones=ones, twos=twos, more=more))
+        word, before, times, kinds = _totals([word, before], times, np.ones(len(word), np.uint8))
+        yield _pack_words(_part(word, parts), [word, before], times=times, kinds=kinds.astype(np.uint32))
+
+    def merge_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, (word, before, times, earlier) = _unpack_words(batches, 2, times=np.int64, kinds=np.uint32)
+        if part < 0:
             return
-        word, before, times = _totals([got["word"], got["before"]], got["times"])
+        word, before, times, earlier = _totals([word, before], times, earlier)
         names, counts, kinds = _totals([word], times, np.ones(len(word), np.uint8))
-        kept = times >= LEAST_PAIRS
-        keys = _pair_keys(before[kept], word[kept])
+        keys = _pair_keys(before, word)
         order = np.argsort(keys)
-        _save(folder, int(got["part"][0]), word=names, count=counts.astype(np.uint64), kinds=kinds.astype(np.uint32),
-              pair=keys[order], times=np.minimum(times[kept][order], 2**32 - 1).astype(np.uint32),
-              totals=np.array([counts.sum(), len(names), len(word), *_spectrum(times), *_spectrum(kinds),
-                               (kinds > 2).sum()]))
-        owner, total, twos, more = _totals([before[kept]], times[kept], times[kept] == 2, times[kept] > 2)
-        yield packed.pack(_part(owner, parts), owner=owner, total=total, twos=twos, more=more)
+        _save(folder, part, word=names, count=counts.astype(np.uint64), kinds=kinds.astype(np.uint32),
+              totals=np.array([counts.sum(), len(names), len(word), *_spectrum(earlier), *_spectrum(kinds),
+                               (kinds > 2).sum()]), **_by_count("pair", keys[order], earlier[order]))
+        owner, total, ones, twos, more = _followed(before, earlier)
+        yield packed.pack(_part(owner, parts), owner=owner, total=total, ones=ones, twos=twos, more=more)
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = packed.unpack(batches, owner=np.uint64, total=np.int64, twos=np.int64, more=np.int64)
+        got = packed.unpack(batches, owner=np.uint64, **dict.fromkeys(FOLLOWED, np.int64))
         if len(got["part"]):
-            owner, total, twos, more = _totals([got["owner"]], got["total"], got["twos"], got["more"])
-            _save(folder, int(got["part"][0]), owner=owner, total=total, twos=twos, more=more)
+            owner, total, *kinds = _totals([got["owner"]], *(got[name] for name in FOLLOWED))
+            _save(folder, int(got["part"][0]), **_by_count("owner", owner, total, **dict(zip(FOLLOWED[1:], kinds))))
         yield pa.RecordBatch.from_arrays([pa.array([len(got["part"])])], ["n"])
 
-    counted = packed.exchange(texts.select(text).mapInArrow(count, packed.schema(["word", "before", "times"])), parts)
-    kept = packed.exchange(counted.mapInArrow(merge, packed.schema(["owner", "total", "twos", "more"])), parts)
-    kept.mapInArrow(follow, "n long").agg(F.sum("n")).collect()
+    triples = texts.select(text).mapInArrow(count, packed.schema(["names", "places", "times"]))
+    pairs = packed.exchange(triples, parts).mapInArrow(merge_triples, packed.schema(["names", "places", "times", "kinds"]))
+    owners = packed.exchange(pairs, parts).mapInArrow(merge_pairs, packed.schema(["owner", *FOLLOWED]))
+    packed.exchange(owners, parts).mapInArrow(follow, "n long").agg(F.sum("n")).collect()
     return folder
 
 
@@ -155,6 +230,8 @@ class Model:
                 self.arrays.setdefault(name, {})[int(part)] = np.load(f"{folder}/{file}", mmap_mode="r")
         totals = sum((np.array(x) for x in self.arrays.get("totals", {}).values()), np.zeros(12, np.int64))
         self.tokens, self.words, self.pairs = (int(x) for x in totals[:3])
+        spectrum = sum((np.array(x) for x in self.arrays.get("spectrum", {}).values()), np.zeros(4, np.int64))
+        self.triple_discounts = _discounts(spectrum)
         self.pair_discounts, self.word_discounts = _discounts(totals[3:7]), _discounts(totals[7:11])
         seen = np.array([totals[7], totals[8], totals[11]])
         self.unseen = float(self.word_discounts[1:] @ seen) / self.pairs if self.pairs else 1.0
@@ -172,28 +249,38 @@ class Model:
                     result[edges[part] + known] = self.arrays[name][part][at[known]]
         return out
 
+    def totals(self, keys: np.ndarray, key: str, *others: str) -> list[np.ndarray]:
+        """The total stored for each key and its other numbers, of which the first is 1 where the total is."""
+        names, place = np.unique(keys, return_inverse=True)
+        values = self.find(names, key, *(f"{key}_{name}" for name in ("total", *others)))
+        once = self.find(names, f"{key}_once", f"{key}_once")[0] != 0
+        for value in values[:2]:
+            value[once] = 1
+        return [value[place] for value in values]
+
+    def interpolate(self, times: np.ndarray, followed: list[np.ndarray], discounts: np.ndarray,
+                    lower: np.ndarray) -> np.ndarray:
+        """Discounted shares of what follows a context, with the rest given to the lower order."""
+        total, *kinds = followed
+        spent = sum(discount * n for discount, n in zip(discounts[1:], kinds))
+        base = np.maximum(total, 1)
+        return (times - discounts[np.minimum(times, 3)]) / base + np.where(total > 0, spent / base, 1.0) * lower
+
     def score(self, found: Spans) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each text: tokens, known tokens, log10 under add-one word counts and log10 under the model."""
-        token, before, offsets = _tokens(found)
-        names, place = np.unique(np.concatenate([token, before]), return_inverse=True)
+        token, before, earlier, offsets = _tokens(found)
+        context = _contexts(earlier, before)
+        names, word = np.unique(token, return_inverse=True)
         count, kinds = self.find(names, "word", "count", "kinds")
-        total, twos, more = self.find(names, "owner", "total", "twos", "more")
-        texts = np.searchsorted(names, BEGIN)
-        ends = self.find(np.array([END]), "word", "count")[0][0]
-        if texts < len(names) and names[texts] == BEGIN:
-            count[texts] = ends
-        word, previous = place[: len(token)], place[len(token):]
-        keys = _pair_keys(before, token)
-        order = np.argsort(keys)
-        times = np.empty(len(keys), np.int64)
-        times[order] = self.find(keys[order], "pair", "times")[0]
-
-        lower = (kinds - self.word_discounts[np.minimum(kinds, 3)]) / max(self.pairs, 1) \
-            + self.unseen / (self.words + 1)
-        spent = total - self.pair_discounts[2] * twos - self.pair_discounts[3] * more
-        base = np.maximum(count, 1)
-        chance = (times - self.pair_discounts[np.minimum(times, 3)]) / base[previous] \
-            + (1 - spent / base)[previous] * lower[word]
+        chance = ((kinds - self.word_discounts[np.minimum(kinds, 3)]) / max(self.pairs, 1)
+                  + self.unseen / (self.words + 1))[word]
+        chance = self.interpolate(self.totals(_pair_keys(before, token), "pair")[0],
+                                  self.totals(before, "owner", *FOLLOWED[1:]), self.pair_discounts, chance)
+        times = self.totals(_pair_keys(token, context), "triple")[0]
+        names, place = np.unique(context, return_inverse=True)
+        lone, follower = self.find(names, "context_once", "context_once", "context_follower")
+        times[(lone != 0)[place] & (follower[place] == _follower(token))] = 1
+        chance = self.interpolate(times, self.totals(context, "context", *FOLLOWED[1:]), self.triple_discounts, chance)
         plain = np.log10((count[word] + 1) / (self.tokens + self.words + 1))
         return np.diff(offsets), per_text((count[word] > 0).astype(np.int64), offsets), per_text(plain, offsets), \
             per_text(np.log10(chance), offsets)

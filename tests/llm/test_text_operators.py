@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from relata.llm.language_model import held_out_scores
+from relata.llm.language_model import _discounts, held_out_scores
 from relata.llm.mixing import mix_sources, mixed_documents, share_targets
 from relata.llm.near_copies import drop_near_copies, near_copy_groups
 from relata.llm.packing import pack_documents
@@ -114,6 +114,34 @@ def test_language_model_counts_and_beats_word_counts(spark):
     assert found[5].score > found[5].base_score
 
 
+def test_language_model_matches_counting_every_triple(spark):
+    texts = ["a b c a b d", "a b c", "b c a b", "d a b c e", "", "a c b a"]
+    asked = "a b c e b zz"
+    found = held_out_scores(documents(spark, [*texts, asked]), F.col("doc_id") == len(texts)).where("held_out").first()
+
+    def triples(text):
+        tokens = ["<", "<", *text.split(), ">"]
+        return [*zip(tokens, tokens[1:], tokens[2:])]
+
+    counts = [Counter(t for text in texts for t in triples(text))]
+    counts += [Counter(t[1:] for t in counts[0])]
+    counts += [Counter(t[1:] for t in counts[1])]
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(counts[2]) + 1)
+        level = counts[3 - len(gram)]
+        discounts = _discounts(np.array([sum(n == k for n in level.values()) for k in (1, 2, 3, 4)]))
+        after = [n for other, n in level.items() if other[:-1] == gram[:-1]]
+        if not after:
+            return chance(gram[1:])
+        rest = sum(discounts[min(n, 3)] for n in after)
+        return (level[gram] - discounts[min(level[gram], 3)] + rest * chance(gram[1:])) / sum(after)
+
+    assert found.score == pytest.approx(sum(math.log10(chance(t)) for t in triples(asked)))
+    assert sum(chance(("a", "b", w)) for w in [*"abcde>", "unseen"]) == pytest.approx(1)
+
+
 def test_quality_separates_held_out_texts(spark):
     good, bad = sample_texts()[12:72], ["BUY!! NOW!! " * n for n in range(5, 65)]
     rows = [(text, label) for pair in zip(good, bad) for text, label in zip(pair, (1, 0))]
