@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relata.llm.alignment import align_tokenizers, weigh_links
+from relata.llm.fill_in_middle import fill_in_middle, restored_text
 from relata.llm.language_model import held_out_scores
 from relata.llm.mixing import mix_sources
 from relata.llm.near_copies import near_copy_groups
@@ -12,9 +14,11 @@ from relata.llm.packing import pack_documents
 from relata.llm.page_text import extract_pages
 from relata.llm.personal_data import default_tagger, find_personal_data
 from relata.llm.quality import fit_quality, labelled_sample, score_quality
+from relata.llm.repeated_lines import drop_repeated_lines
 from relata.llm.repetition import repetition
 from relata.llm.token_counts import count_tokens
 from relata.llm.top_k import top_k
+from relata.session import materialize
 
 GOOD_ENOUGH = 0.3
 
@@ -91,3 +95,25 @@ def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     return held_out_scores(docs, _fold(7) == 2).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens",
                                                        "base_score", "score", "perplexity")
+
+
+def document_token_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Align two tokenizers on every document and weigh each link by how often its pair of ids is linked anywhere."""
+    aligned = align_tokenizers(_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"),
+        F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"), "links")
+    return weigh_links(materialize(aligned, "aligned")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_line_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Take the lines out of every document that an earlier one has, and give a checksum of what stays."""
+    return drop_repeated_lines(_table(spark, base_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"), "most_holders")
+
+
+def document_fill_in_middle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, with checksums of the output and of what it restores."""
+    return fill_in_middle(_table(spark, base_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256"))

@@ -40,8 +40,11 @@ class Encoder:
         ends = np.cumsum([len(piece) for piece in pieces], dtype=np.int64)
         return ids, np.append(0, np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1)
 
-    def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end, and where each text's begin (one entry more than texts)."""
+    def encode(self, block: TextBlock, special: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and where each text's begin (one entry more than texts).
+
+        Without ``special``, the special token's name in a text is plain text.
+        """
         data = block.data
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(block) + 1, np.int64)
@@ -79,7 +82,7 @@ class Encoder:
         places = np.repeat(begins[kind] - (ends - n), n) + np.arange(ends[-1])
         offsets = np.append(0, ends)[np.searchsorted(start, block.offsets)]
         ids = ids[places]
-        return self._with_special(block, raw, ids, offsets) if SPECIAL in raw else (ids, offsets)
+        return self._with_special(block, raw, ids, offsets) if special and SPECIAL in raw else (ids, offsets)
 
     def _with_special(self, block: TextBlock, raw: bytes, ids: np.ndarray, offsets: np.ndarray
                       ) -> tuple[np.ndarray, np.ndarray]:
