@@ -109,7 +109,7 @@ def test_repeated_rows_and_missing_ids_are_one_document(spark):
 def test_a_perfect_hash_gives_every_key_its_own_place():
     rng = np.random.default_rng(1)
     for n in (0, 1, 2, 1000, 50_000):
-        keys, checks = rng.integers(0, max(n // 2, 1), n).astype(np.uint64), np.arange(n).astype(np.uint64)
+        keys, checks = (rng.integers(0, most, n).astype(np.uint64) for most in (max(n // 2, 1), 2**63))
         index = perfect_hash.build(keys, checks)
         assert sorted(perfect_hash.places(index, keys, checks)) == list(range(n))
         assert len(index) * 64 <= 6 * n + 4000
