@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from relata.llm.tokens import BLANK, Encoder
 from relata.llm.words import TextBlock, per_text, span_hashes, text_blocks
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 DIGITS = 6
 COMMA, SEMICOLON, BAR = np.frombuffer(b",;|", np.uint8)
 
