@@ -2,7 +2,7 @@
 
 The mix is a row of slots. The golden-ratio sequence gives slot i a point in [0, 1), and the sources' cumulative targets
 say whose slot that is; every stretch of slots, short or long, then holds the sources very nearly in proportion. The
-words of each source are shuffled by document and cut into as many equal blocks as it has slots, and its k-th slot
+words of each source are shuffled by document and cut into equal blocks, hardly fewer than it has slots, and its k-th slot
 takes its k-th block. A source whose target exceeds its size starts again from its first document.
 """
 
@@ -23,7 +23,6 @@ SLOT_WORDS = 4096
 MAX_REPEATS = 2
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 RANK_CHUNK = 1 << 16
-SMALL_TABLE_ROWS = 2_000_000
 
 
 def _digest(text: str, source: str, seed: int) -> Column:
@@ -106,9 +105,9 @@ def mix_sources(docs: DataFrame, weights: Mapping | None = None, share: float =
 
     slots = materialize(schedule(docs, [targets[s] for s in names], slot_words), "slots")
     counts = {r[0]: r[1] for r in slots.groupBy("source_no").count().collect()}
-    rows = [(i, s, totals[s], targets[s], counts.get(i, 1)) for i, s in enumerate(names)]
+    rows = [(i, s, totals[s], targets[s], max(1, -(-round(targets[s]) // counts.get(i, 1)))) for i, s in enumerate(names)]
     sources = spark.createDataFrame(
-        rows, "source_no long, name string, source_size long, target double, slots long")
+        rows, "source_no long, name string, source_size long, target double, block long")
 
     buckets = 8 * packed.partitions_for(docs)
     shuffled = F.xxhash64("id", "digest")
@@ -122,19 +121,17 @@ def mix_sources(docs: DataFrame, weights: Mapping | None = None, share: float =
         .withColumn("inner", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")) \
         .join(starts, ["source_no", "bucket"]).withColumn("start", F.col("start") + F.col("inner"))
 
-    # In pass p over its source a document's words stand at start + p * source_size; a slot holds target / slots words.
+    # In pass p over its source a document's words stand at start + p * source_size; a slot holds a block of them.
     row = ["source_no", "bucket", "row", "id", "digest", "size", "source_size", "target"]
     passes = placed.withColumn("pass", F.explode(F.expr("sequence(0L, greatest(0L, cast(ceil(target / greatest("
                                                         "source_size, 1)) as long) - 1))"))) \
         .withColumn("from", F.expr("start + pass * source_size")) \
         .withColumn("to", F.expr("least(from + size, cast(round(target) as long))"))
     ranks = passes.withColumn("rank", F.explode_outer(F.expr(
-        "case when to > from then sequence(cast(floor(from * slots / target) as long), "
-        "least(slots - 1, cast(floor((to - 1) * slots / target) as long))) end")))
-    edge = "cast(round({} * target / slots) as long)"
+        "case when to > from then sequence(from div block, (to - 1) div block) end")))
     pieces = ranks.join(slots, ["source_no", "rank"], "left") \
-        .withColumn("first", F.expr(f"greatest(from, {edge.format('rank')})")) \
-        .withColumn("n", F.expr(f"least(to, {edge.format('(rank + 1)')}) - first"))
+        .withColumn("first", F.expr("greatest(from, rank * block)")) \
+        .withColumn("n", F.expr("least(to, (rank + 1) * block) - first"))
     piece = F.when(F.col("n") > 0, F.struct("slot", (F.col("first") - F.col("from")).alias("first"), F.col("n")))
     return pieces.groupBy(*row).agg(F.sort_array(F.collect_list(piece)).alias("pieces")) \
         .withColumn("taken", F.expr("aggregate(pieces, 0L, (total, p) -> total + p.n)")) \
@@ -163,17 +160,21 @@ def mixed_documents(docs: DataFrame, weights: Mapping | None = None, share: floa
                     text: str = "text", source: str = "source", seed: int = 0) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``: one row for each time a document is taken.
 
-    The last document that a source sends may be cut to the words its target still has room for. A document the mix does
-    not take is left out; one without words stays, since it weighs nothing.
+    Rows come in the order of the slots in which they start, so every stretch of them holds the sources in proportion. The
+    last document that a source sends may be cut to the words its target still has room for. A document the mix does not
+    take is left out; one without words stays, since it weighs nothing.
     """
-    marked = docs.withColumn("_digest", _digest(text, source, seed))
     mix = mix_sources(docs, weights, share, id_column, text, source, seed=seed)
-    taken = materialize(mix.groupBy(F.col(id_column).alias("id"), "digest").agg(
-        F.max("size").alias("_size"), F.expr("sum(taken) div count(*)").alias("_taken")), "taken")
+    slots = F.expr("transform(filter(pieces, p -> p.first = 0), p -> p.slot)")
+    taken = materialize(mix.groupBy(F.col(id_column).alias("_id"), F.col("digest").alias("_of")).agg(
+        F.max("size").alias("_size"), F.expr("sum(taken) div count(*)").alias("_taken"), F.max(slots).alias("_slots")), "taken")
+    marked = docs.withColumn("_digest", _digest(text, source, seed))
     chosen = taken.where("_taken > 0 or _size = 0")
-    chosen = F.broadcast(chosen) if taken.count() <= SMALL_TABLE_ROWS else chosen
-    joined = marked.join(chosen, marked[id_column].eqNullSafe(chosen.id) & (marked["_digest"] == chosen.digest))
-    whole = joined.withColumn("_copy", F.explode(F.expr(
-        "case when _size = 0 then array(0L) when _taken >= _size then sequence(1L, _taken div _size) end")))
-    part = joined.where("_size > 0").withColumn("_words", F.expr("_taken % _size")).where("_words > 0")
-    return whole.select(*docs.columns).unionByName(_shortened(part.select(*docs.columns, "_words"), text, "_words"))
+    copies = marked.join(chosen, marked[id_column].eqNullSafe(chosen["_id"]) & (marked["_digest"] == chosen["_of"])) \
+        .withColumn("_copy", F.explode(F.expr("sequence(0L, if(_size = 0, 0L, (_taken - 1) div _size))"))) \
+        .withColumn("_slot", F.expr("coalesce(get(_slots, cast(_copy as int)), get(_slots, size(_slots) - 1), 0L)")) \
+        .withColumn("_words", F.expr("least(_size, _taken - _copy * _size)"))
+    columns = [*docs.columns, "_slot", "_digest"]
+    cut = _shortened(copies.where("_words < _size").select(*columns, "_words"), text, "_words")
+    return copies.where("_words >= _size").select(*columns).unionByName(cut) \
+        .repartitionByRange("_slot", "_digest").sortWithinPartitions("_slot", "_digest").select(*docs.columns)

@@ -33,7 +33,6 @@ from relata.session import materialize
 WORDS = 5
 PERCENT = 75
 HASH_BITS = 52
-SMALL_TABLE_ROWS = 2_000_000
 PAIRS_AT_ONCE = 2_000_000
 PARTNERS_AT_ONCE = 256
 TASKS_PER_FAMILY = 8
@@ -199,9 +198,9 @@ def _open_pairs(lists: DataFrame, typical: DataFrame, components: DataFrame, sid
         .select("list", "set_key", "n_shingles", F.coalesce("component", "set_key").alias("component"), "other")
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        if not (held := list(batches)):
             return
+        table = pa.Table.from_batches(held)
         lists, keys, sizes, groups = (table.column(i).to_numpy() for i in range(4))
         order = np.argsort(lists, kind="stable")
         lists, keys, sizes, groups = lists[order], keys[order], sizes[order], groups[order]
@@ -291,8 +290,6 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
                           "classes")
     searched = classes.join(lists.select("set_key").distinct(), "set_key").select(F.col("first_id").alias("id"))
     searched = materialize(searched.distinct(), "searched")
-    if searched.count() <= SMALL_TABLE_ROWS:
-        searched = F.broadcast(searched)
     sets = _sets(source.join(searched, source.id.eqNullSafe(searched.id), "left_semi"), "text", n_words)
 
     side = max(2, round(packed.partitions_for(docs) ** 0.4))
@@ -326,9 +323,8 @@ def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     repeated = materialize(groups.groupBy(F.col(id_column).alias("id"), F.col("_digest").alias("digest")).count()
                            .where("count > 1").select("id", "digest"), "repeated")
     match = lambda other: marked[id_column].eqNullSafe(other.id) & (marked["_digest"] == other.digest)
-    small = lambda table: F.broadcast(table) if table.count() <= SMALL_TABLE_ROWS else table
-    kept = marked.join(small(extra), match(extra), "left_anti")
+    kept = marked.join(extra, match(extra), "left_anti")
     if repeated.isEmpty():
         return kept.drop("_digest")
-    again = kept.join(small(repeated), match(repeated), "left_semi").dropDuplicates([id_column, "_digest"])
-    return kept.join(small(repeated), match(repeated), "left_anti").unionByName(again).drop("_digest")
+    again = kept.join(repeated, match(repeated), "left_semi").dropDuplicates([id_column, "_digest"])
+    return kept.join(repeated, match(repeated), "left_anti").unionByName(again).drop("_digest")

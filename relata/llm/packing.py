@@ -4,14 +4,13 @@ Every source is a queue of documents. Deficit round-robin fills one window of se
 source earns its share of the window's tokens, it sends while it has credit, and what it overdraws or leaves over is
 carried to the next window. Documents are cut where a sequence ends and go on in the next.
 
-Windows are filled in many tasks at once, each with its part of every queue. The credit that a source brings into a
+Windows are filled in many tasks at once, each with runs of documents that follow each other in the input. The credit that a source brings into a
 task is what earlier tasks owe it or have overpaid, so deficits are carried across partitions as well as windows.
 """
 
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,10 +29,11 @@ BLOCK_BYTES = 8 << 20
 PARTITION_TOKENS = 8_000_000
 WINDOW_TOKENS = 64 * SEQUENCE_TOKENS
 PIECES_AT_ONCE = 4096
+RUN_ROWS = 64
 
 
 def _encoded(docs: DataFrame, folder: str, end_token: int) -> DataFrame:
-    """Id, source and token ids (16 bits each) of every row, each text closed by ``end_token``, with their checksum."""
+    """Id, source, place in the input and token ids (16 bits each) of every row, each text closed by ``end_token``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(folder)
@@ -43,14 +43,14 @@ def _encoded(docs: DataFrame, folder: str, end_token: int) -> DataFrame:
                 raw = np.insert(ids, offsets[1:], end_token).astype("<u2").tobytes()
                 edges = 2 * (offsets + np.arange(len(offsets)))
                 texts = [raw[a:b] for a, b in zip(edges.tolist(), edges[1:].tolist())]
-                rest = batch.slice(block.first_row, len(block)).select(["id", "source"])
+                rest = batch.slice(block.first_row, len(block)).select(["id", "source", "place"])
                 yield pa.RecordBatch.from_arrays(
-                    [*rest.columns, pa.array(np.diff(edges) // 2), pa.array([zlib.crc32(x) for x in texts], pa.int64()),
-                     pa.array(texts, pa.binary())], ["id", "source", "tokens", "check", "ids"])
+                    [*rest.columns, pa.array(np.diff(edges) // 2), pa.array(texts, pa.binary())],
+                    ["id", "source", "place", "tokens", "ids"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "source", "text").mapInArrow(
-        encode, f"id {kind}, source string, tokens long, check long, ids binary")
+    return docs.select("id", "source", "text", F.monotonically_increasing_id().alias("place")).mapInArrow(
+        encode, f"id {kind}, source string, place long, tokens long, ids binary")
 
 
 def deficit_round_robin(queues: dict[int, list[tuple[int, int]]], credit: dict[int, float], shares: dict[int, float],
@@ -96,7 +96,8 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 
     Returns one row per piece: id, ``start`` (tokens of its document before it), ``length``, ``ids`` (little-endian
     unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. A null text counts as empty and
-    gives its end token alone; a null source is a source of its own. Rows may repeat: each is packed by itself.
+    gives its end token alone; a null source is a source of its own. Rows may repeat: each is packed by itself. Documents of
+    a source that follow each other in ``docs`` mostly stay together, so an order given to them has its effect.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     named = docs.select(F.col(id_column).alias("id"), F.col(source).cast("string").alias("source"),
@@ -112,8 +113,8 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("source_no")) \
         if shares else F.lit(0.0)
     dealt = encoded.join(F.broadcast(sources), encoded.source.eqNullSafe(sources.name)).select(
-        F.pmod(F.xxhash64("id", "tokens", "check"), F.lit(parts)).cast("int").alias("part"), "source_no", "id",
-        "tokens", "check", "ids")
+        F.pmod(F.xxhash64(F.expr(f"place div {RUN_ROWS}")), F.lit(parts)).cast("int").alias("part"), "source_no", "id",
+        "tokens", "place", "ids")
 
     # What each task's sources are owed when it starts: their share of all tokens in earlier tasks, less their own.
     sent = dealt.groupBy("part", "source_no").agg(F.sum("tokens").alias("tokens"))
@@ -126,13 +127,13 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     rows = dealt.withColumn("credit", F.lit(None).cast("double")).unionByName(credits, allowMissingColumns=True)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        if not (held := list(batches)):
             return
+        table = pa.Table.from_batches(held)
         is_credit = table.column("credit").is_valid()
         opening = table.filter(is_credit)
         credit = dict(zip(opening.column("source_no").to_pylist(), opening.column("credit").to_pylist()))
-        waiting = table.filter(pc.invert(is_credit)).sort_by([("id", "ascending"), ("check", "ascending")])
+        waiting = table.filter(pc.invert(is_credit)).sort_by("place")
         tokens, part = waiting.column("tokens").to_numpy(), table.column("part")[0].as_py()
         queues: dict[int, list[tuple[int, int]]] = {}
         for i, (no, n) in enumerate(zip(waiting.column("source_no").to_pylist(), tokens.tolist())):

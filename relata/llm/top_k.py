@@ -24,6 +24,8 @@ from relata.session import materialize
 
 SCALE = 64
 QUERIES_AT_ONCE = 256
+QUERY_BLOCK = 50_000
+LOWEST, HIGHEST = -2**63, 2**63 - 1
 
 
 def quantize(vectors: pa.Array, scale: int = SCALE) -> tuple[np.ndarray, np.ndarray]:
@@ -43,17 +45,23 @@ def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (queries.astype(kind) @ vectors.astype(kind).T).astype(np.int64)
 
 
-def _search(vectors: DataFrame, queries: DataFrame, parts: int, most: int) -> DataFrame:
-    """For each query and part of the vectors, at most ``most`` best scores that reach the query's cutoff."""
-    everywhere = queries.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    dealt = vectors.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"))
+def _search(vectors: DataFrame, queries: DataFrame, parts: int, blocks: int, most: int) -> DataFrame:
+    """For each query and part of the vectors, at most ``most`` best scores that reach the query's cutoff.
+
+    Queries come in blocks of a limited size. Each pair of a part and a block is a partition of its own.
+    """
+    number = lambda hash_of, n: F.pmod(F.xxhash64(hash_of), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    everywhere = queries.withColumn("part", every(parts)) \
+        .withColumn("part", F.col("part") * blocks + number("id", blocks))
+    dealt = vectors.withColumn("part", every(blocks)) \
+        .withColumn("part", number("id", parts) * blocks + F.col("part"))
     rows = everywhere.unionByName(dealt, allowMissingColumns=True)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches).combine_chunks()
-        if not len(table):
+        if not (rows_here := list(batches)):
             return
-        table = table.sort_by("id")
+        table = pa.Table.from_batches(rows_here).sort_by("id").combine_chunks()
         sizes = pc.list_value_length(table.column("vector"))
         for size in pc.unique(sizes).to_pylist():
             same = table.filter(pc.equal(sizes, size))
@@ -67,7 +75,8 @@ def _search(vectors: DataFrame, queries: DataFrame, parts: int, most: int) -> Da
                 found = []
                 for query, least, last, row in zip(*(some.column(c).to_pylist() for c in
                                                      ("id", "least_score", "last_id")), scores):
-                    floor = max(least, np.partition(row, -most - 1)[-most - 1] if len(row) > most else least)
+                    row[ids == query] = LOWEST
+                    floor = max(least, np.partition(row, -most)[-most] if len(row) > most else least)
                     near = np.flatnonzero(row >= floor)
                     near = near[(ids[near] != query) & ((row[near] > least) | (ids[near] <= last))]
                     near = near[np.argsort(-row[near], kind="stable")][:most]
@@ -75,7 +84,7 @@ def _search(vectors: DataFrame, queries: DataFrame, parts: int, most: int) -> Da
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)],
                                                  ["query_id", "id", "score"])
 
-    return packed.exchange(rows, parts).mapInArrow(search, "query_id long, id long, score long")
+    return packed.exchange(rows, parts * blocks).mapInArrow(search, "query_id long, id long, score long")
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id", vector: str = "embedding",
@@ -100,12 +109,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id_column: str = "v
     numbers = materialize(named.mapInArrow(convert, "id long, asks boolean, vector array<long>"), "vectors")
     held, queries = numbers.select("id", "vector"), numbers.where("asks").select("id", "vector").distinct()
 
-    open_bound = queries.withColumn("least_score", F.lit(-2**63)).withColumn("last_id", F.lit(2**63 - 1))
-    lists = _search(held, open_bound, parts, -(-k // 4))
+    blocks = 1 + queries.count() // QUERY_BLOCK
+    open_bound = queries.withColumn("least_score", F.lit(LOWEST)).withColumn("last_id", F.lit(HIGHEST))
+    lists = _search(held, open_bound, parts, blocks, -(-k // 4))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     cutoffs = lists.withColumn("rank", F.row_number().over(best)).where(F.col("rank") == k) \
         .select(F.col("query_id").alias("id"), F.col("score").alias("least_score"), F.col("id").alias("last_id"))
     bounded = queries.join(materialize(cutoffs, "cutoffs"), "id", "left") \
-        .fillna({"least_score": -2**63, "last_id": 2**63 - 1})
-    return _search(held, bounded, parts, k).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
+        .fillna({"least_score": LOWEST, "last_id": HIGHEST})
+    return _search(held, bounded, parts, blocks, k).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k) \
         .select("query_id", "rank", F.col("id").alias("vec_id"), "score")
