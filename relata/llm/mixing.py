@@ -29,6 +29,19 @@ def _digest(text: str, source: str, seed: int) -> Column:
     return F.xxhash64(text, source, F.lit(seed))
 
 
+def _buckets(docs: DataFrame) -> int:
+    return 8 * packed.partitions_for(docs)
+
+
+def _order(id_column: str, digest: str) -> Column:
+    """Place of a document among those of its bucket; the buckets of a source follow each other."""
+    return F.xxhash64(id_column, digest)
+
+
+def _bucket(order: str, buckets: int) -> Column:
+    return F.pmod(F.shiftright(order, 16), F.lit(buckets))
+
+
 def share_targets(sizes: Mapping, weights: Mapping, total: float, max_repeats: float = MAX_REPEATS) -> dict:
     """Divide ``total`` by weight; what a source cannot take (``max_repeats`` times its size) goes to the others."""
     targets, open_sources, left = {}, set(sizes), total
@@ -90,7 +103,7 @@ def mix_sources(docs: DataFrame, weights: Mapping | None = None, share: float =
     """The pieces of every document in the mix, which holds ``share`` times the words of the corpus.
 
     ``weights`` gives each source's weight; by default sources in code-point order, null last, weigh 3, 1, 2 and so on.
-    Returns one row per row of ``docs``: its id, ``digest`` (of text and source), ``size`` in words (a null text has 0),
+    Returns one row per row of ``docs``: its id and source, ``digest`` (of text and source), ``size`` in words (a null text has 0),
     ``source_size``, ``target``, ``taken`` (words in the mix, repeats counted) and ``pieces``: slot, first word and
     number of words of each piece. One row per source reaches the driver. Equal inputs give equal mixes.
     """
@@ -109,10 +122,9 @@ def mix_sources(docs: DataFrame, weights: Mapping | None = None, share: float =
     sources = spark.createDataFrame(
         rows, "source_no long, name string, source_size long, target double, block long")
 
-    buckets = 8 * packed.partitions_for(docs)
-    shuffled = F.xxhash64("id", "digest")
-    named = sized.join(sources, sized.source.eqNullSafe(sources.name)).drop("source", "name") \
-        .withColumn("order", shuffled).withColumn("bucket", F.pmod(F.shiftright("order", 16), F.lit(buckets)))
+    buckets = _buckets(docs)
+    named = sized.join(sources, sized.source.eqNullSafe(sources.name)).drop("name") \
+        .withColumn("order", _order("id", "digest")).withColumn("bucket", _bucket("order", buckets))
     starts = named.groupBy("source_no", "bucket").agg(F.sum("size").alias("words")).withColumn(
         "start", F.sum("words").over(Window.partitionBy("source_no").orderBy("bucket")) - F.col("words"))
     starts = materialize(starts.drop("words"), "starts")
@@ -122,7 +134,7 @@ def mix_sources(docs: DataFrame, weights: Mapping | None = None, share: float =
         .join(starts, ["source_no", "bucket"]).withColumn("start", F.col("start") + F.col("inner"))
 
     # In pass p over its source a document's words stand at start + p * source_size; a slot holds a block of them.
-    row = ["source_no", "bucket", "row", "id", "digest", "size", "source_size", "target"]
+    row = ["source_no", "bucket", "row", "id", "source", "digest", "size", "source_size", "target"]
     passes = placed.withColumn("pass", F.explode(F.expr("sequence(0L, greatest(0L, cast(ceil(target / greatest("
                                                         "source_size, 1)) as long) - 1))"))) \
         .withColumn("from", F.expr("start + pass * source_size")) \
@@ -135,7 +147,8 @@ def mix_sources(docs: DataFrame, weights: Mapping | None = None, share: float =
     piece = F.when(F.col("n") > 0, F.struct("slot", (F.col("first") - F.col("from")).alias("first"), F.col("n")))
     return pieces.groupBy(*row).agg(F.sort_array(F.collect_list(piece)).alias("pieces")) \
         .withColumn("taken", F.expr("aggregate(pieces, 0L, (total, p) -> total + p.n)")) \
-        .select(F.col("id").alias(id_column), "digest", "size", "source_size", "target", "taken", "pieces")
+        .select(F.col("id").alias(id_column), F.col("source").alias(source), "digest", "size", "source_size", "target", "taken",
+                "pieces")
 
 
 def _shortened(docs: DataFrame, text: str, limit: str) -> DataFrame:
@@ -160,21 +173,32 @@ def mixed_documents(docs: DataFrame, weights: Mapping | None = None, share: floa
                     text: str = "text", source: str = "source", seed: int = 0) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``: one row for each time a document is taken.
 
-    Rows come in the order of the slots in which they start, so every stretch of them holds the sources in proportion. The
-    last document that a source sends may be cut to the words its target still has room for. A document the mix does not
-    take is left out; one without words stays, since it weighs nothing.
+    A source sends all its documents a number of times and then once more those up to a last one, which may be cut to the
+    words that its target still has room for. Only that last document of each source is looked up, so texts are not
+    shuffled. Each partition holds its rows in the order in which the mix takes them, which keeps the sources in proportion
+    throughout. A document without words stays once, since it weighs nothing.
     """
-    mix = mix_sources(docs, weights, share, id_column, text, source, seed=seed)
-    slots = F.expr("transform(filter(pieces, p -> p.first = 0), p -> p.slot)")
-    taken = materialize(mix.groupBy(F.col(id_column).alias("_id"), F.col("digest").alias("_of")).agg(
-        F.max("size").alias("_size"), F.expr("sum(taken) div count(*)").alias("_taken"), F.max(slots).alias("_slots")), "taken")
-    marked = docs.withColumn("_digest", _digest(text, source, seed))
-    chosen = taken.where("_taken > 0 or _size = 0")
-    copies = marked.join(chosen, marked[id_column].eqNullSafe(chosen["_id"]) & (marked["_digest"] == chosen["_of"])) \
-        .withColumn("_copy", F.explode(F.expr("sequence(0L, if(_size = 0, 0L, (_taken - 1) div _size))"))) \
-        .withColumn("_slot", F.expr("coalesce(get(_slots, cast(_copy as int)), get(_slots, size(_slots) - 1), 0L)")) \
-        .withColumn("_words", F.expr("least(_size, _taken - _copy * _size)"))
-    columns = [*docs.columns, "_slot", "_digest"]
-    cut = _shortened(copies.where("_words < _size").select(*columns, "_words"), text, "_words")
-    return copies.where("_words >= _size").select(*columns).unionByName(cut) \
-        .repartitionByRange("_slot", "_digest").sortWithinPartitions("_slot", "_digest").select(*docs.columns)
+    buckets, key = _buckets(docs), F.struct("_bucket", "_order", "_id", "_digest")
+    mix = mix_sources(docs, weights, share, id_column, text, source, seed=seed).where("size > 0").select(
+        F.col(source).alias("_source"), F.col(id_column).alias("_id"), F.col("digest").alias("_digest"), "size", "taken",
+        F.expr("cast(round(target) as long) div source_size").alias("_rounds"),
+        (F.col("source_size") / F.col("target")).alias("_step")).withColumn("_order", _order("_id", "_digest"))
+    alike = mix.withColumn("_bucket", _bucket("_order", buckets)).groupBy("_source", "_rounds", "_step", key.alias("_last")) \
+        .agg(F.max("size").alias("_size"), F.expr("sum(taken) div count(*)").alias("_taken"))
+    more = F.when(F.col("_taken") > F.col("_rounds") * F.col("_size"), F.struct("_last", "_size", "_taken"))
+    sources = materialize(alike.groupBy("_source", "_rounds", "_step").agg(F.max(more).alias("_edge")), "sources")
+
+    marked = docs.withColumn("_id", F.col(id_column)).withColumn("_digest", _digest(text, source, seed)) \
+        .withColumn("_order", _order("_id", "_digest")).withColumn("_bucket", _bucket("_order", buckets)).withColumn("_key", key)
+    known = marked.join(F.broadcast(sources), marked[source].eqNullSafe(sources["_source"]), "left")
+    last = F.coalesce(F.col("_key") == F.col("_edge._last"), F.lit(False))
+    times = F.when(~F.coalesce(F.col(text).rlike("[^\\x20\\x09-\\x0D]"), F.lit(False)), 1) \
+        .when(last, F.expr("(_edge._taken - 1) div _edge._size + 1")) \
+        .otherwise(F.col("_rounds") + F.coalesce((F.col("_key") < F.col("_edge._last")).cast("int"), F.lit(0)))
+    copies = known.withColumn("_times", times).where("_times > 0").withColumn("_copy", F.explode(F.expr("sequence(1L, _times)")))
+    when = (F.col("_copy") + (F.col("_bucket") + F.col("_order") / 2.0**64 + 0.5) / buckets) * F.col("_step")
+    cut = last & (F.col("_copy") == F.col("_times")) & F.expr("_times * _edge._size > _edge._taken")
+    columns = [*docs.columns, F.coalesce(when, F.lit(0.0)).alias("_when")]
+    rest = F.expr("_edge._taken - (_times - 1) * _edge._size").alias("_words")
+    return copies.where(~cut).select(*columns).unionByName(_shortened(copies.where(cut).select(*columns, rest), text, "_words")) \
+        .sortWithinPartitions("_when").select(*docs.columns)

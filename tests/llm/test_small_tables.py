@@ -13,7 +13,7 @@ from relata.llm.mixing import mix_sources, mixed_documents
 from relata.llm.near_copies import drop_near_copies, near_copy_groups
 from relata.llm.packing import pack_documents
 from relata.llm.top_k import top_k
-from tests.llm.samples import documents, sample_texts
+from tests.llm.samples import documents, folded_words, sample_texts
 
 needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 SAME = "one two three four five six seven eight"
@@ -83,3 +83,12 @@ def test_each_stage_builds_on_the_one_before(spark, scratch):
     assert kept["personal data"][41].startswith("Write to <email> please")
     packed = corpus_pipeline.run(spark, scratch)
     assert {row.doc_id for row in packed.collect()} == set(kept["mixing"])
+
+
+def test_mixed_rows_hold_the_words_that_the_mix_takes(spark):
+    table = documents(spark).where("doc_id is not null").dropDuplicates(["doc_id"])
+    taken = {row.doc_id: row.taken for row in mix_sources(table).collect()}
+    found = Counter()
+    for row in mixed_documents(table).collect():
+        found[row.doc_id] += len(folded_words(row.text))
+    assert {i: n for i, n in found.items() if n} == {i: n for i, n in taken.items() if n}
