@@ -53,12 +53,16 @@ def split(df: DataFrame, source: str, id_column: str, name: str) -> tuple[DataFr
 # ---------------------------------------------------------------- loaders
 
 
-def build_payment_methods(facturas: DataFrame) -> DataFrame:
-    """Distinct payment method names (trimmed, compared lower-cased), ids in lower-cased order."""
+def payment_method_names(facturas: DataFrame) -> DataFrame:
+    """Distinct payment method names (trimmed, compared lower-cased) with their lower-cased form."""
     names = facturas.select(F.trim("fact_medioPago").alias("name")) \
         .where(F.col("name").isNotNull() & (F.col("name") != ""))
-    methods = names.groupBy(F.lower("name").alias("_lower")).agg(F.min("name").alias("medi_descripcion"))
-    keyed = assign_keys(methods, [F.col("_lower").asc()], "medi_id", name="MedioPago")
+    return names.groupBy(F.lower("name").alias("_lower")).agg(F.min("name").alias("medi_descripcion"))
+
+
+def build_payment_methods(facturas: DataFrame) -> DataFrame:
+    """Distinct payment method names, ids in lower-cased order."""
+    keyed = assign_keys(payment_method_names(facturas), [F.col("_lower").asc()], "medi_id", name="MedioPago")
     return keyed.select(F.col("medi_id").cast("int"), "medi_descripcion")
 
 

@@ -17,6 +17,7 @@ a resumed run adds the same rows, each once.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -311,11 +312,11 @@ def set_aside_ambiguous(addresses: DataFrame, delta: DataFrame) -> tuple[DataFra
     return kept.select(*delta.columns), left_out
 
 
-def increment_tables(tables: StoredTables, first: DataFrame, delta: DataFrame, as_of=None
+def increment_tables(tables: StoredTables | Mapping[str, DataFrame], emails: DataFrame, delta: DataFrame, as_of=None
                      ) -> tuple[dict[str, DataFrame], DataFrame]:
     """The seven tables that a loadable delta changes, as they are afterwards, and the parties left out.
 
-    Entities are appended, listings merged, e-mails carried over, and clients and companies added for documents that
+    Entities are appended, listings merged, changed ``emails`` (dni, new_mail) carried over, and clients and companies added for documents that
     are new. Nothing is written to the stored tables.
     """
     def extended(name: str, new: DataFrame) -> DataFrame:
@@ -329,7 +330,7 @@ def increment_tables(tables: StoredTables, first: DataFrame, delta: DataFrame, a
     })
     users, addresses = after["Usuario"], after["Domicilio"]
     parties, left_out = set_aside_ambiguous(addresses, delta)
-    clients = apply_emails(tables["Cliente"], changed_emails(first, delta))
+    clients = apply_emails(tables["Cliente"], emails)
     companies = tables["Empresa"]
     client_key, company_key = ["clie_tipoDocumento", "clie_documento"], ["empr_tipoDocumento", "empr_documento"]
     new_clients = build_clients(parties, users, addresses, as_of) \
@@ -362,7 +363,8 @@ def migrate_increment(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, d
         .parquet(f"{tables.target}/quarantine/delta={delta_id}")
     delta = tagged.where(F.size("reasons") == 0).drop("reasons")
     before = run_concurrently({s.name: tables[s.name].count for s in specs.TABLES})
-    changed, left_out = increment_tables(tables, read_source(spark, base_dir), delta, delta_as_of or as_of)
+    emails = changed_emails(read_source(spark, base_dir), delta)
+    changed, left_out = increment_tables(tables, emails, delta, delta_as_of or as_of)
     left_out.write.mode("overwrite").parquet(f"{tables.target}/parties_left_out/delta={delta_id}")
     report = table_violations(Migration({s.name: changed.get(s.name, tables[s.name]) for s in specs.TABLES}))
     clean = all(v == 0 for _, v in report.values())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,12 @@ from relata.plans import specs
 from relata.plans.integrity import write_tables
 from relata.plans.migration import DEFAULT_AS_OF, MigrationBuilder, conform
 from relata.sources.tables import read_source
+from relata.sources.versions import Folders
 
 
 def is_written(spark: SparkSession, path: str) -> bool:
     """True when a write to ``path`` was completed; a stopped first write leaves no success marker."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)
+    return Folders(spark, path).exists(f"{path}/_SUCCESS")
 
 
 class StoredTables:
@@ -28,10 +29,17 @@ class StoredTables:
         self.spark = spark
         self.target = target
         self._builder = MigrationBuilder(read_source(spark, base_dir), as_of, stage=True)
+        self._folders = Folders(spark, target)
+        for name in self._folders.names(f"{target}/_replacing/*"):
+            if is_written(spark, self._staged(name)) and not self._folders.exists(self.path(name)):
+                self._folders.move(self._staged(name), self.path(name))
 
     def path(self, name: str) -> str:
         return f"{self.target}/{name}"
 
+    def _staged(self, name: str) -> str:
+        return f"{self.target}/_replacing/{name}"
+
     def missing(self, names: Iterable[str]) -> list[str]:
         return [n for n in names if not is_written(self.spark, self.path(n))]
 
@@ -56,5 +64,12 @@ class StoredTables:
         conform(rows, name).write.mode("append").parquet(self.path(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Writes a stored table anew; ``rows`` must not read the table itself."""
-        conform(rows, name).write.mode("overwrite").parquet(self.path(name))
+        """Puts a new version of a stored table in the place of the old one, which moves to ``_replaced``.
+
+        The new version is complete before the old one moves. After a stop between the two moves, the next job that opens
+        the tables makes the second one.
+        """
+        conform(rows, name).write.mode("overwrite").parquet(self._staged(name))
+        if self._folders.exists(self.path(name)):
+            self._folders.move(self.path(name), f"{self.target}/_replaced/{name}-{uuid.uuid4().hex}")
+        self._folders.move(self._staged(name), self.path(name))

@@ -61,7 +61,8 @@ EXPORT_SCHEMAS = {
                      "item_idFactura bigint",
 }
 
-TABLE_SCHEMAS = {"maestra": SOURCE_SCHEMA, "maestra_delta": SOURCE_SCHEMA, **EXPORT_SCHEMAS}
+TABLE_SCHEMAS = {"maestra": SOURCE_SCHEMA, "maestra_delta": SOURCE_SCHEMA,
+                 "maestra_lotes": f"lote int, {SOURCE_SCHEMA}", **EXPORT_SCHEMAS}
 
 
 def table_path(base_dir: str, name: str) -> str:

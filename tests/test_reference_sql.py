@@ -4,12 +4,23 @@ from __future__ import annotations
 
 import pytest
 
-from relata.plans import activity, entities, exports, extract_reports, increment, learning, marketplace, quality
+from relata.plans import (
+    activity,
+    discovery,
+    entities,
+    exports,
+    extract_reports,
+    increment,
+    learning,
+    marketplace,
+    quality,
+)
 from relata.reference import all_reference_sql
 from relata.streaming import jobs as streaming
 from tests.compare import duckdb_rows, same_rows
 
-MODULES = (marketplace, quality, extract_reports, activity, exports, increment, entities, learning, streaming)
+MODULES = (marketplace, quality, extract_reports, activity, exports, increment, entities, learning,
+           discovery, streaming)
 
 
 def job(name: str):
