@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["maestra", "maestra_delta", "compras", "ofertas", "calificaciones", "facturas", "factura_items"]
+TABLES = ["maestra", "maestra_delta", "maestra_lotes", "compras", "ofertas", "calificaciones", "facturas", "factura_items"]
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -18,7 +18,7 @@ MUST_FAIL = {
     "listings_with_company": "ambiguous", "load_purchases": "ambiguous", "load_bids": "ambiguous",
     "load_ratings": "ambiguous", "load_invoices": "ambiguous", "load_invoice_lines": "ambiguous",
     "load_application_exports": "ambiguous", "upsert_listings": "several versions",
-    "update_client_emails": "ambiguous",
+    "update_client_emails": "ambiguous", "refresh_main_categories": "ambiguous",
 }
 
 

@@ -10,6 +10,7 @@ from relata.plans import (
     entities,
     exports,
     extract_reports,
+    history,
     increment,
     learning,
     marketplace,
@@ -20,7 +21,7 @@ from relata.streaming import jobs as streaming
 from tests.compare import duckdb_rows, same_rows
 
 MODULES = (marketplace, quality, extract_reports, activity, exports, increment, entities, learning,
-           discovery, streaming)
+           discovery, history, streaming)
 
 
 def job(name: str):
