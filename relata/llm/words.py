@@ -7,6 +7,7 @@ of a few megabytes, so memory does not depend on the size of an Arrow batch; a l
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ NEWLINE = 10
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+_LIBC = ctypes.CDLL(None)
 _rng = np.random.default_rng(20160601)
 _EXACT = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOLDED = _EXACT.copy()
@@ -77,6 +79,13 @@ class Spans:
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts())
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps its Python workers, which would hold it while other tasks need it."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_LIBC, "malloc_trim"):
+        _LIBC.malloc_trim(0)
+
+
 def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """Cut a text column into blocks; a null text counts as an empty one."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -89,6 +98,7 @@ def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[Text
         end = min(max(end, row + 1), row + BLOCK_ROWS, len(column))
         yield TextBlock(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
+    release_memory()
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: bool) -> np.ndarray:
