@@ -20,6 +20,7 @@ from relata.plans.exports import (
     split_purchases,
     split_ratings,
 )
+from relata.plans.increment import migrate_increment
 from relata.plans.migration import DEFAULT_AS_OF
 from relata.plans.stored import StoredTables
 from relata.session import materialize, run_concurrently, scratch_path
@@ -30,6 +31,8 @@ EXPORTS = {"Compra": ("compras", "comp_id"), "Oferta": ("ofertas", "ofer_id"), "
            "Factura": ("facturas", "fact_id"), "ItemFactura": ("factura_items", "item_id")}
 SUMMARY_SCHEMA = "table string, rows_before bigint, added bigint, repeated bigint, rejected bigint"
 
+RETRY_SCHEMA = "table string, waiting bigint, loaded bigint, left bigint"
+
 
 def new_payment_methods(existing: DataFrame, facturas: DataFrame) -> DataFrame:
     """Payment methods that only the later invoices name; ids go on after the highest one."""
@@ -86,3 +89,49 @@ def load_exports_increment(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_
     })
     rows = [(name, before[name], *counts[name]) for name in before]
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+
+
+def retry_quarantined(tables: StoredTables, base_dir: str) -> DataFrame:
+    """Judges every record of the first exports that is set aside again, by the tables as they are now.
+
+    Records that pass are appended to their table and leave the quarantine; the others stay with the reason that holds now.
+    A record is appended before it leaves the quarantine. After a stop between the two, the next run finds its id in the
+    table and only takes it out of the quarantine.
+    """
+    def retry(name: str, judge: Callable[[DataFrame], tuple[DataFrame, DataFrame]]) -> tuple[int, int, int]:
+        export, key = EXPORTS[name]
+        waiting = tables.quarantined(export)
+        n_waiting = waiting.count()
+        if not n_waiting:
+            return 0, 0, 0
+        records = distinct_rows(read_table(tables.spark, base_dir, export)) \
+            .join(waiting.select(F.col("id").alias(key)), key, "left_semi")
+        fresh = flag_known(records, key, tables[name], key, "_loaded").where("not _loaded").drop("_loaded")
+        passed, rejected = judge(fresh)
+        tables.append(name, passed)
+        n_left = rejected.count()
+        tables.replace_quarantined(export, rejected)
+        return n_waiting, n_waiting - n_left, n_left
+
+    clients, listings, companies = tables["Cliente"], tables["Publicacion"], tables["Empresa"]
+    counts = run_concurrently({
+        "Compra": lambda: retry("Compra", lambda rows: split_purchases(rows, clients, listings)),
+        "Oferta": lambda: retry("Oferta", lambda rows: split_bids(rows, clients, listings)),
+        "Factura": lambda: retry("Factura", lambda rows: split_invoices(rows, tables["MedioPago"], companies, clients)),
+    })
+    counts |= run_concurrently({
+        "Calificacion": lambda: retry("Calificacion", lambda rows: split_ratings(rows, tables["Compra"], clients)),
+        "ItemFactura": lambda: retry("ItemFactura", lambda rows: split_invoice_lines(rows, tables["Factura"])),
+    })
+    return tables.spark.createDataFrame([(name, *counts[name]) for name in EXPORTS], RETRY_SCHEMA)
+
+
+def retry_quarantined_exports(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Loads the later extract, then the application records that were waiting for its listings, people and companies.
+
+    Returns for each table the records that were set aside, those loaded now and those still set aside.
+    """
+    target = out_dir or scratch_path(spark, "exports")
+    open_operational(spark, base_dir, as_of, target)
+    migrate_increment(spark, base_dir, as_of, out_dir=target)
+    return retry_quarantined(StoredTables(spark, base_dir, target, as_of), base_dir)

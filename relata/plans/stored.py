@@ -13,6 +13,9 @@ from relata.plans.migration import DEFAULT_AS_OF, MigrationBuilder, conform
 from relata.sources.tables import read_source
 from relata.sources.versions import Folders
 
+#: Folder of the records set aside, one folder for each source.
+QUARANTINE = "quarantine"
+
 
 def is_written(spark: SparkSession, path: str) -> bool:
     """True when a write to ``path`` was completed; a stopped first write leaves no success marker."""
@@ -30,7 +33,9 @@ class StoredTables:
         self.target = target
         self._builder = MigrationBuilder(read_source(spark, base_dir), as_of, stage=True)
         self._folders = Folders(spark, target)
-        for name in self._folders.names(f"{target}/_replacing/*"):
+        staged = [name for name in self._folders.names(f"{target}/_replacing/*") if name != QUARANTINE]
+        staged += [f"{QUARANTINE}/{name}" for name in self._folders.names(f"{target}/_replacing/{QUARANTINE}/*")]
+        for name in staged:
             if is_written(spark, self._staged(name)) and not self._folders.exists(self.path(name)):
                 self._folders.move(self._staged(name), self.path(name))
 
@@ -64,12 +69,25 @@ class StoredTables:
         conform(rows, name).write.mode("append").parquet(self.path(name))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Puts a new version of a stored table in the place of the old one, which moves to ``_replaced``.
+        """Puts a new version of a stored table in the place of the old one."""
+        self._swap(name, conform(rows, name))
+
+    def quarantined(self, source: str) -> DataFrame:
+        """Id and reason of the records of ``source`` that are set aside."""
+        path, schema = self.path(f"{QUARANTINE}/source={source}"), "id bigint, reason string"
+        return self.spark.read.schema(schema).parquet(path) if self._folders.exists(path) else self.spark.createDataFrame([], schema)
+
+    def replace_quarantined(self, source: str, rows: DataFrame) -> None:
+        """Replaces id and reason of the records of ``source`` that are set aside."""
+        self._swap(f"{QUARANTINE}/source={source}", rows.select("id", "reason"))
+
+    def _swap(self, name: str, rows: DataFrame) -> None:
+        """Writes ``rows`` beside the folder ``name``, then puts them in its place; the old one moves to ``_replaced``.
 
         The new version is complete before the old one moves. After a stop between the two moves, the next job that opens
         the tables makes the second one.
         """
-        conform(rows, name).write.mode("overwrite").parquet(self._staged(name))
+        rows.write.mode("overwrite").parquet(self._staged(name))
         if self._folders.exists(self.path(name)):
             self._folders.move(self.path(name), f"{self.target}/_replaced/{name}-{uuid.uuid4().hex}")
         self._folders.move(self._staged(name), self.path(name))

@@ -2,8 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from relata.plans import exports
-from relata.plans.exports_increment import EXPORTS, load_exports_increment, open_operational
+from relata.plans.exports_increment import (
+    EXPORTS,
+    load_exports_increment,
+    open_operational,
+    retry_quarantined,
+    retry_quarantined_exports,
+)
+from relata.plans.increment import migrate_increment
+from relata.plans.stored import StoredTables
 from relata.sources.tables import read_table
 
 AS_OF = "2017-01-01 00:00:00"
@@ -43,3 +53,44 @@ def test_a_later_batch_equals_one_load_of_all_records(spark, sf_small, tmp_path)
 
     again = load_exports_increment(spark, sf_small, AS_OF, target).collect()
     assert all(r.added == 0 for r in again) and rows_of(spark, target) == after
+
+
+def with_early_records(spark, base_dir, out_dir):
+    """The tables of ``base_dir`` and, made up for the test, purchases of listings that only the later extract knows, with ratings."""
+    tables = {name: read_table(spark, base_dir, name) for name in ("maestra", "maestra_delta", *(e for e, _ in EXPORTS.values()))}
+    companies = {name: tables[name].where("Publ_Empresa_Cuit is not null").select(F.col("Publicacion_Cod").alias("comp_idPublicacion"))
+                 for name in ("maestra", "maestra_delta")}
+    buyer = tables["maestra"].where("Cli_Dni is not null").agg(F.min("Cli_Dni")).first()[0]
+    early = companies["maestra_delta"].distinct().join(companies["maestra"], "comp_idPublicacion", "left_anti").select(
+        (F.col("comp_idPublicacion") + 10**9).alias("comp_id"), F.lit("2017-05-01").cast("timestamp_ntz").alias("comp_fecha"),
+        F.lit(1).alias("comp_cantidad"), "comp_idPublicacion", F.lit(buyer).alias("comp_dniComprador"))
+    ratings = early.select(F.col("comp_id").alias("cali_id"), F.lit(4).alias("cali_cantEstrellas"), F.lit("Bien").alias("cali_descripcion"),
+                           F.col("comp_id").alias("cali_idCompra"), F.col("comp_dniComprador").alias("cali_dniCalificador"))
+    tables["compras"] = tables["compras"].unionByName(early)
+    tables["calificaciones"] = tables["calificaciones"].unionByName(ratings)
+    for name, df in tables.items():
+        df.write.parquet(f"{out_dir}/{name}.parquet")
+    return out_dir
+
+
+def test_waiting_records_load_after_a_later_extract(spark, sf_small, tmp_path):
+    base, target = with_early_records(spark, sf_small, str(tmp_path / "base")), str(tmp_path / "target")
+    tables = open_operational(spark, base, AS_OF, target)
+    first = rows_of(spark, target)
+    waiting = {name: tables.quarantined(export).count() for name, (export, _) in EXPORTS.items()}
+    found = {r.table: r for r in retry_quarantined_exports(spark, base, AS_OF, target).collect()}
+    after = rows_of(spark, target)
+    # The same exports, loaded at once into tables that have seen the later extract.
+    whole = str(tmp_path / "whole")
+    migrate_increment(spark, base, AS_OF, out_dir=whole)
+    exports.load_application_exports(spark, base, AS_OF, whole)
+    assert after == rows_of(spark, whole)
+    for name, (export, _) in EXPORTS.items():
+        row = found[name]
+        assert set(first[name]) <= set(after[name])
+        assert (row.waiting, row.loaded) == (waiting[name], len(after[name]) - len(first[name]))
+        left = [sorted(map(tuple, StoredTables(spark, base, t).quarantined(export).collect())) for t in (target, whole)]
+        assert left[0] == left[1] and len(left[0]) == row.left == row.waiting - row.loaded
+    assert found["Compra"].loaded and found["Calificacion"].loaded
+    again = retry_quarantined(StoredTables(spark, base, target), base).collect()
+    assert all(r.loaded == 0 for r in again) and rows_of(spark, target) == after

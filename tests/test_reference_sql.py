@@ -15,13 +15,14 @@ from relata.plans import (
     learning,
     marketplace,
     quality,
+    repair,
 )
 from relata.reference import all_reference_sql
 from relata.streaming import jobs as streaming
 from tests.compare import duckdb_rows, same_rows
 
 MODULES = (marketplace, quality, extract_reports, activity, exports, increment, entities, learning,
-           discovery, history, streaming)
+           discovery, history, repair, streaming)
 
 
 def job(name: str):
