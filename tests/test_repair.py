@@ -31,3 +31,19 @@ def test_repairing_again_changes_nothing(spark, odd_dir, tmp_path):
     assert once.count() == read_source(spark, odd_dir).count()
     assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
     assert all(spark.read.parquet(f"{tmp_path}/twice/discarded/{kind}").isEmpty() for kind in ("person", "company", "tier", "listing"))
+
+
+def test_columns_beside_an_id_that_the_listing_loses_stay(spark):
+    person = {c: None for c in COMPANY} | seller(5, "Eva", "Sol")
+    nobody = {c: None for c in COMPANY}
+    found = repair(source(spark, [row(nobody), row(nobody), row(person), row(nobody, Publ_Cli_Nombre="Ida")]))[0].collect()
+    assert [r.Publ_Cli_Dni for r in found] == [None] * 4
+    assert sorted(r.Publ_Cli_Nombre or "" for r in found) == ["", "", "Eva", "Ida"]
+
+
+def test_rows_bring_only_ids_to_the_joins(spark, tmp_path):
+    source(spark, [row(COMPANY, buyer(1, "Ana", "Paz"))]).write.parquet(f"{tmp_path}/maestra.parquet")
+    leaves = repair(read_source(spark, str(tmp_path)))[0]._jdf.queryExecution().sparkPlan().collectLeaves()
+    read = [set(leaves.apply(i).schema().fieldNames()) for i in range(leaves.size())]
+    rows = [columns for columns in read if {"Cli_Dni", "Publicacion_Cod"} <= columns]
+    assert len(rows) == 1 and "Publicacion_Descripcion" not in rows[0]
