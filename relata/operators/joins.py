@@ -4,10 +4,11 @@ A lookup behaves like the legacy scalar subquery: no match gives NULL, a NULL
 key matches nothing, and more than one match fails the job. It is written as
 an aggregate on the dimension (one row per key, with the match count) and a
 left equi-join, so it never drops or multiplies rows of the looked-up side.
-The aggregate is written to the checkpoint area before the join. The join
-strategy is left to adaptive execution: a dimension small at run time is
-broadcast, a large one is shuffled, and a hot key on the fact side is split by
-the skew-join rule, which does not apply to an aggregate on the join key.
+The aggregate is written to the checkpoint area before the join. One of more
+than ``BROADCAST_ROWS`` rows is shuffled, so that a job with many lookups does
+not gather each of them on the driver; for a smaller one the strategy is left
+to adaptive execution. A hot key on the fact side is split by the skew-join
+rule, which does not apply to an aggregate on the join key.
 """
 
 from __future__ import annotations
@@ -21,6 +22,15 @@ from relata.functions.text import col_
 from relata.session import materialize
 
 
+BROADCAST_ROWS = 100_000
+
+
+def looked_up(df: DataFrame, name: str) -> DataFrame:
+    """Writes the looked-up side of a join and reads it back; a large one is never broadcast."""
+    written = materialize(df, name)
+    return written.hint("merge") if written.count() > BROADCAST_ROWS else written
+
+
 def attach_scalar(df: DataFrame, lookup: DataFrame, out: str) -> DataFrame:
     """Attaches the single value of a one-column, at most one-row query to every row.
 
@@ -45,7 +55,7 @@ def lookup_key(df: DataFrame, dim: DataFrame, keys: Sequence[tuple[Column | str,
         .groupBy(*names)
         .agg(F.min("_lk_value").alias("_lk_value"), F.count(F.lit(1)).alias("_lk_matches"))
     )
-    joined = left.join(materialize(right, "lookup"), on=names, how="left")
+    joined = left.join(looked_up(right, "lookup"), on=names, how="left")
     key_text = F.concat_ws(", ", *[F.coalesce(F.col(n).cast("string"), F.lit("NULL")) for n in names])
     guarded = F.when(
         F.col("_lk_matches") > 1,
@@ -94,7 +104,7 @@ def resolve_unique(df: DataFrame, dim: DataFrame, left_key: Column | str, dim_ke
         .agg(F.min("_rv").alias("_rv_min"), F.count_distinct("_rv").alias("_rv_n"),
              F.count_if(F.col("_rv").isNull()).alias("_rv_nulls"))
     )
-    joined = df.withColumn("_rk", col_(left_key)).join(materialize(right, "lookup"), "_rk", "left")
+    joined = df.withColumn("_rk", col_(left_key)).join(looked_up(right, "lookup"), "_rk", "left")
     resolved = F.when((F.col("_rv_n") == 1) & (F.col("_rv_nulls") == 0), F.col("_rv_min"))
     return joined.withColumn(out, resolved).drop("_rk", "_rv_min", "_rv_n", "_rv_nulls")
 
@@ -102,5 +112,5 @@ def resolve_unique(df: DataFrame, dim: DataFrame, left_key: Column | str, dim_ke
 def flag_known(df: DataFrame, column: str, ids: DataFrame, id_column: str, flag: str) -> DataFrame:
     """Adds ``flag``: true when ``column`` equals one of ``ids``' distinct ``id_column`` values."""
     keys = ids.select(F.col(id_column).alias("_known_id")).where(F.col("_known_id").isNotNull()).distinct()
-    joined = df.join(materialize(keys, "known").withColumn(flag, F.lit(True)), F.col(column) == F.col("_known_id"), "left")
+    joined = df.join(looked_up(keys, "known").withColumn(flag, F.lit(True)), F.col(column) == F.col("_known_id"), "left")
     return joined.drop("_known_id").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
