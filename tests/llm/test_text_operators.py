@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -18,7 +20,8 @@ from relata.llm.packing import pack_documents
 from relata.llm.quality import fit_quality, score_quality
 from relata.llm.repetition import repetition
 from relata.llm.token_counts import BYTE_SCORE, count_tokens, piece_scores, terminal_counts
-from tests.llm.samples import WORD, documents, folded_words, sample_texts
+from relata.session import checkpoint_root
+from tests.llm.samples import SCHEMA, WORD, documents, folded_words, sample_texts
 
 
 def shingles(text):
@@ -81,6 +84,24 @@ def test_packing_keeps_every_token_in_full_sequences(spark):
         assert length <= 1024 and length & (length - 1) == 0
 
 
+def test_packing_stores_no_second_copy_of_the_tokens(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(map(str, rng.integers(0, 10**6, 300))) for _ in range(300)]
+    root = Path(urlparse(checkpoint_root(spark)).path)
+    before = set(root.rglob("*.parquet"))
+    tokens = pack_documents(documents(spark, texts)).agg({"length": "sum"}).first()[0]
+    assert sum(file.stat().st_size for file in {*root.rglob("*.parquet")} - before if file.is_file()) < tokens / 5
+
+
+def test_packing_mixes_sources_that_follow_each_other(spark):
+    rows = [(i, f"word {i} " * 9, "web" if i < 15_000 else "books", i) for i in range(20_000)]
+    pieces = pack_documents(spark.createDataFrame(rows, SCHEMA)).toPandas()
+    pieces["web"] = pieces.length * (pieces.doc_id < 15_000)
+    share = pieces.web.sum() / pieces.length.sum()
+    whole = pieces.groupby(pieces.sequence_id.map(lambda x: x >> 32))[["web", "length"]].sum()
+    assert len(whole) == 8 and abs(whole.web / whole.length - share).max() < 0.25
+
+
 def test_mixture_meets_targets_and_repeats_nothing_more_than_twice(spark):
     mix = mix_sources(documents(spark), slot_words=64).toPandas()
     assert len(mix) == documents(spark).count()
