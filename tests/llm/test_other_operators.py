@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from relata.llm.page_text import extract_pages
+from relata.llm.page_text import Page, extract_pages
 from relata.llm.personal_data import default_tagger, find_personal_data, mask_personal_data
 from relata.llm.top_k import top_k
 from tests.llm.samples import documents
@@ -66,6 +66,15 @@ def test_every_slot_of_an_article_is_extracted(spark):
         assert page_texts(spark, [around.format(parts.format(i)) for i in range(4)]) == expected
 
 
+def test_parts_that_repeat_on_a_page_are_its_template_too(spark):
+    card = "<div class='card'><h4>Read next</h4><div class='to'><a href='/{0}'>Other story {0}</a></div></div>"
+    page = "<body><div class='text'><p>The long story of page {0}</p><p>goes on</p></div>{1}</body>"
+    pages = [page.format(i, "".join(card.format(10 * i + k) for k in range(2 + i % 3))) for i in range(6)]
+    assert page_texts(spark, pages) == [f"The long story of page {i}\ngoes on" for i in range(6)]
+    assert Page(pages[1]).leaders() == {"<body>": "", "<div text>": "", "<div card>": "<div card>", "<h4>": "<div card>",
+                                        "<div to>": "<div card>"}
+
+
 def test_wrappers_named_like_asides_keep_their_article(spark):
     inner = "<nav><a href='/'>Home</a></nav><div class='sidebar'>More</div><article><p>The long text of page {0}</p></article>"
     for wrapper in ("<div class='content-sidebar-wrap'>{}</div>", "<div class='no-header'>{}</div>", "<form id='f'>{}</form>"):
