@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from relata.llm.language_model import _discounts, held_out_scores
+from relata.llm.language_model import _discounts, held_out_scores, train
 from relata.llm.mixing import mix_sources, mixed_documents, share_targets
 from relata.llm.near_copies import drop_near_copies, near_copy_groups
 from relata.llm.packing import pack_documents
@@ -163,6 +163,13 @@ def test_language_model_matches_counting_every_triple(spark):
     assert sum(chance(("a", "b", w)) for w in [*"abcde>", "unseen"]) == pytest.approx(1)
 
 
+def test_language_model_stores_rare_triples_in_few_bytes(spark):
+    rng = np.random.default_rng(6)
+    texts = [" ".join(map(str, rng.integers(0, 2000, 1000))) for _ in range(200)]
+    stored = sum(file.stat().st_size for file in Path(train(documents(spark, texts))).iterdir())
+    assert stored < 16 * 200 * 1000
+
+
 def test_quality_separates_held_out_texts(spark):
     good, bad = sample_texts()[12:72], ["BUY!! NOW!! " * n for n in range(5, 65)]
     rows = [(text, label) for pair in zip(good, bad) for text, label in zip(pair, (1, 0))]
