@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +93,14 @@ def test_mixed_rows_hold_the_words_that_the_mix_takes(spark):
     for row in mixed_documents(table).collect():
         found[row.doc_id] += len(folded_words(row.text))
     assert {i: n for i, n in found.items() if n} == {i: n for i, n in taken.items() if n}
+
+
+def test_stages_send_few_texts_at_once(spark):
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        corpus_pipeline.hide_personal_data(spark, documents(spark), "")
+        sizes = spark.range(5000, numPartitions=1).mapInArrow(
+            lambda batches: (pa.RecordBatch.from_pydict({"n": [batch.num_rows]}) for batch in batches), "n long").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
+    assert [row.n for row in sizes] == [2000, 2000, 1000]
