@@ -7,8 +7,10 @@ left equi-join, so it never drops or multiplies rows of the looked-up side.
 The aggregate is written to the checkpoint area before the join. One of more
 than ``BROADCAST_ROWS`` rows is shuffled, so that a job with many lookups does
 not gather each of them on the driver; for a smaller one the strategy is left
-to adaptive execution. A hot key on the fact side is split by the skew-join
-rule, which does not apply to an aggregate on the join key.
+to adaptive execution. Joins of whole tables use :func:`shuffled`: a load has
+dozens, and even tables under the broadcast limit add up on the driver. A hot
+key on the fact side is split by the skew-join rule, which does not apply to an
+aggregate on the join key.
 """
 
 from __future__ import annotations
@@ -22,13 +24,18 @@ from relata.functions.text import col_
 from relata.session import materialize
 
 
-BROADCAST_ROWS = 100_000
+BROADCAST_ROWS = 10_000
+
+
+def shuffled(df: DataFrame) -> DataFrame:
+    """The side of a join that grows with the data: it is never gathered on the driver to be broadcast."""
+    return df.hint("merge")
 
 
 def looked_up(df: DataFrame, name: str) -> DataFrame:
     """Writes the looked-up side of a join and reads it back; a large one is never broadcast."""
     written = materialize(df, name)
-    return written.hint("merge") if written.count() > BROADCAST_ROWS else written
+    return shuffled(written) if written.count() > BROADCAST_ROWS else written
 
 
 def attach_scalar(df: DataFrame, lookup: DataFrame, out: str) -> DataFrame:
@@ -86,7 +93,7 @@ def join_parent(child: DataFrame, parent: DataFrame, on: Sequence[str] | Column,
 
 def append_missing(target: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target plus the incoming rows whose key it does not hold yet (create-if-missing)."""
-    new = incoming.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    new = incoming.join(shuffled(target.select(*keys).distinct()), list(keys), "left_anti")
     return target.unionByName(new)
 
 

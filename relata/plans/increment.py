@@ -49,7 +49,7 @@ from relata.plans.migration import (
     tier_candidates,
 )
 from relata.functions.text import password_digest
-from relata.operators.joins import attach_scalar
+from relata.operators.joins import attach_scalar, looked_up, shuffled
 from relata.plans.parties import BUYER, COMPANY, PERSON_SELLER, presence
 from relata.plans.quality import loadable_rows, with_reasons
 from relata.plans.stored import StoredTables, is_written
@@ -78,7 +78,7 @@ def new_users(existing: DataFrame, delta: DataFrame, roles: DataFrame, as_of=Non
                             role_id(roles, PERSON_ROLE), "usua_idRol")
     candidates = companies.unionByName(persons).withColumn("_f", fold("usua_username"))
     known = existing.select(F.col("usua_idRol").alias("_role"), fold("usua_username").alias("_known")).distinct()
-    fresh = candidates.join(known, (F.col("usua_idRol") == F.col("_role")) & F.col("_f").eqNullSafe(F.col("_known")),
+    fresh = candidates.join(shuffled(known), (F.col("usua_idRol") == F.col("_role")) & F.col("_f").eqNullSafe(F.col("_known")),
                             "left_anti").drop("_f")
     fresh = fresh.withColumn("usua_password", password_digest(F.lit(pw["migrated"])))
     start = max_key(existing, "usua_id") + 1
@@ -93,7 +93,7 @@ def new_addresses(existing: DataFrame, delta: DataFrame) -> DataFrame:
     numbers = ["domi_nro", "domi_piso"]
     known = existing.select(*[fold(c).alias(f"_k_{c}") for c in text], *[F.col(c).alias(f"_k_{c}") for c in numbers])
     pairs = [(fold(c), F.col(f"_k_{c}")) for c in text] + [(F.col(c), F.col(f"_k_{c}")) for c in numbers]
-    fresh = candidates.join(known.distinct(), _null_safe(pairs), "left_anti")
+    fresh = candidates.join(shuffled(known.distinct()), _null_safe(pairs), "left_anti")
     start = max_key(existing, "domi_id") + 1
     keyed = assign_keys(fresh, address_order(), "domi_id", start=start, name="new-addresses")
     return keyed.select("domi_id", "domi_calle", "domi_nro", "domi_piso", "domi_depto", "domi_codPostal",
@@ -138,12 +138,12 @@ def merged_listings(existing: DataFrame, delta_listings: DataFrame) -> DataFrame
     """
     delta = delta_listings.select(*LISTING_COLUMNS).distinct()
     counted = delta.groupBy("publ_id").agg(F.count(F.lit(1)).alias("_variants"))
-    delta = delta.join(counted, "publ_id").withColumn("_one", F.when(
+    delta = delta.join(shuffled(counted), "publ_id").withColumn("_one", F.when(
         F.col("_variants") > 1,
         F.raise_error(F.concat(F.lit("listing "), F.col("publ_id").cast("string"),
                                F.lit(" has several versions in the delta")))).otherwise(F.lit(True)))
     delta = delta.where(F.col("_one")).select(*LISTING_COLUMNS)
-    kept = existing.join(delta.select("publ_id"), "publ_id", "left_anti")
+    kept = existing.join(shuffled(delta.select("publ_id")), "publ_id", "left_anti")
     return kept.select(*LISTING_COLUMNS).unionByName(delta)
 
 
@@ -165,13 +165,13 @@ def changed_emails(first: DataFrame, delta: DataFrame) -> DataFrame:
     """National ids with exactly one e-mail in each extract, the two differing."""
     old = single_mail(first, "old_mail")
     new = single_mail(delta, "new_mail")
-    return old.join(new, "dni").where(~F.col("old_mail").eqNullSafe(F.col("new_mail")))
+    return old.join(shuffled(new), "dni").where(~F.col("old_mail").eqNullSafe(F.col("new_mail")))
 
 
 def apply_emails(clients: DataFrame, changes: DataFrame) -> DataFrame:
     """Clients with ``clie_mail`` set to the new e-mail where it changed."""
     updates = changes.select(F.col("dni").cast("string").alias("_doc"), "new_mail")
-    joined = clients.join(updates, F.col("clie_documento") == F.col("_doc"), "left")
+    joined = clients.join(shuffled(updates), F.col("clie_documento") == F.col("_doc"), "left")
     return joined.withColumn("clie_mail", F.when(F.col("_doc").isNotNull(), F.col("new_mail"))
                              .otherwise(F.col("clie_mail"))).select(*clients.columns)
 
@@ -293,7 +293,7 @@ def set_aside_ambiguous(addresses: DataFrame, delta: DataFrame) -> tuple[DataFra
     keys = addresses.where(F.col("domi_calle").isNotNull() & F.col("domi_nro").isNotNull()) \
         .groupBy(fold("domi_calle").alias("_street"), F.col("domi_nro").alias("_number")) \
         .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_street", "_number", F.lit(True).alias("_hit"))
-    keys = materialize(keys, "ambiguous-addresses")
+    keys = looked_up(keys, "ambiguous-addresses")
     roles = (BUYER, PERSON_SELLER, COMPANY)
     flagged = delta
     for role in roles:
@@ -334,9 +334,9 @@ def increment_tables(tables: StoredTables | Mapping[str, DataFrame], emails: Dat
     companies = tables["Empresa"]
     client_key, company_key = ["clie_tipoDocumento", "clie_documento"], ["empr_tipoDocumento", "empr_documento"]
     new_clients = build_clients(parties, users, addresses, as_of) \
-        .join(clients.select(*client_key), client_key, "left_anti")
+        .join(shuffled(clients.select(*client_key)), client_key, "left_anti")
     new_companies = build_companies(parties, users, addresses) \
-        .join(companies.select(*company_key), company_key, "left_anti")
+        .join(shuffled(companies.select(*company_key)), company_key, "left_anti")
     listings = build_listings(delta, users, after["Rubro"])
     after |= run_concurrently({
         "Publicacion": lambda: materialize(merged_listings(tables["Publicacion"], listings), "Publicacion"),
@@ -345,7 +345,7 @@ def increment_tables(tables: StoredTables | Mapping[str, DataFrame], emails: Dat
     })
     known = after["Cliente"].select(F.lit("person").alias("kind"), F.col("clie_documento").alias("document")) \
         .unionByName(after["Empresa"].select(F.lit("company").alias("kind"), F.col("empr_documento").alias("document")))
-    return after, left_out.join(known, ["kind", "document"], "left_anti")
+    return after, left_out.join(shuffled(known), ["kind", "document"], "left_anti")
 
 
 def migrate_increment(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, delta_as_of=None,

@@ -30,7 +30,7 @@ from relata.functions.text import (
     text_to_int,
 )
 from relata.operators.aggregates import distinct_folded, mode_per_key
-from relata.operators.joins import attach_scalar, lookup_key
+from relata.operators.joins import attach_scalar, lookup_key, shuffled
 from relata.operators.keys import assign_keys
 from relata.operators.rows import conform_types, recode
 from relata.plans import specs
@@ -259,7 +259,7 @@ def build_companies(src: DataFrame, users: DataFrame, addresses: DataFrame) -> D
     companies = lookup_user(companies, users, company_username("razon"), "empr_idUsuario")
     companies = lookup_address(companies, addresses, "calle", "nro", "empr_idDomicilio")
     main = main_categories(src).select(F.col("Publ_Empresa_Cuit").alias("cuit"), "main_value")
-    companies = companies.join(main, "cuit", "left")
+    companies = companies.join(shuffled(main), "cuit", "left")
     return companies.select(
         "empr_idUsuario",
         F.lit(COMPANY_DOCUMENT).alias("empr_tipoDocumento"),

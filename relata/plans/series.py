@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relata.operators.joins import shuffled
 from relata.plans import specs
 from relata.plans.increment import changed_emails, increment_tables, single_mail
 from relata.plans.integrity import table_violations
@@ -118,7 +119,7 @@ def emails_to_change(clients: DataFrame, delta: DataFrame) -> DataFrame:
     """National ids (dni, new_mail) for which the extract has a single e-mail that differs from the client's."""
     known = clients.select(F.col("clie_documento").alias("_document"), "clie_mail")
     new = single_mail(delta, "new_mail")
-    return new.join(known, F.col("dni").cast("string") == F.col("_document")) \
+    return new.join(shuffled(known), F.col("dni").cast("string") == F.col("_document")) \
         .where(~F.col("new_mail").eqNullSafe(F.col("clie_mail"))).select("dni", "new_mail").distinct()
 
 
