@@ -27,6 +27,19 @@ def test_few_documents_are_packed(spark, texts):
     assert Counter(row.doc_id for row in found if row.start == 0) == Counter(range(len(texts)))
 
 
+@needs_tokenizer
+def test_tables_of_sources_start_no_python_workers_of_their_own(spark, monkeypatch):
+    table = documents(spark)
+    expected = table.count()
+
+    def parallelize(*args, **kwargs):
+        raise AssertionError("a list of rows is sent through Python workers")
+
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", parallelize)
+    assert pack_documents(table).where("start = 0").count() == expected
+    assert mix_sources(table, slot_words=64).count() == expected
+
+
 @pytest.mark.parametrize("texts", [[], [SAME], [SAME, SAME + " nine"]])
 def test_few_documents_are_compared(spark, texts):
     found = near_copy_groups(documents(spark, texts).repartition(8)).collect()
